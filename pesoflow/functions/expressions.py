@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pesoflow.config import LOCAL_ZONE
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:
@@ -18,7 +17,7 @@ def col(c: str | Column) -> Column:
 
 def from_epoch(seconds: str | Column) -> Column:
     """Epoch seconds to a naive UTC timestamp, independent of the session zone."""
-    return F.timestamp_add("SECOND", col(seconds), _EPOCH)
+    return F.timestamp_add("SECOND", col(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def parse_timestamp(text: str | Column) -> Column:

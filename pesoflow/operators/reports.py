@@ -24,7 +24,10 @@ from pesoflow.operators.relational import (
 )
 from pesoflow.operators.staging import select_official
 
-_LOCAL_DATE = local_date("extracted_ars_at").alias("local_date")
+
+
+def _local_day():
+    return local_date("extracted_ars_at").alias("local_date")
 
 
 def map_venue_names(raw: DataFrame, lookup: DataFrame, strict: bool = False) -> DataFrame:
@@ -173,7 +176,7 @@ def official_benchmarks_by_day(raw: DataFrame, zone: str = C.LOCAL_ZONE) -> Data
 
 def mep_benchmark_by_day(staged_mep: DataFrame) -> DataFrame:
     """MEP benchmark per local date: the row-weighted mean of the UTC-day means."""
-    return staged_mep.groupBy(_LOCAL_DATE).agg(
+    return staged_mep.groupBy(_local_day()).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("avg_total_bid_price").alias("avg_mep_dollar")
     )
 
@@ -229,7 +232,7 @@ def days_missing_benchmarks(history: DataFrame) -> DataFrame:
         return F.col(c).isNull() | (F.col(c) == 0)
 
     return (
-        history.groupBy(_LOCAL_DATE)
+        history.groupBy(_local_day())
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(missing("official_retailer_dollar")).alias("no_retailer"),
@@ -282,7 +285,7 @@ def premium_daily_summary(history: DataFrame) -> DataFrame:
     kept = exclude_official(history)
     g_w = safe_ratio("total_bid_price", "official_wholesale_dollar")
     g_m = safe_ratio("total_bid_price", "avg_mep_dollar")
-    return kept.groupBy(_LOCAL_DATE, "source_reference", "exchange_name").agg(
+    return kept.groupBy(_local_day(), "source_reference", "exchange_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("total_bid_price").alias("avg_total_bid_price"),
         F.avg(g_w).alias("avg_gap_over_wholesale"),
@@ -294,7 +297,7 @@ def premium_daily_summary(history: DataFrame) -> DataFrame:
 def daily_dollar_board(history: DataFrame) -> DataFrame:
     """Daily informal, bond-implied and crypto bids against the official wholesale rate."""
     src, name, bid = F.col("source_reference"), F.col("exchange_name"), F.col("total_bid_price")
-    agg = history.groupBy(_LOCAL_DATE).agg(
+    agg = history.groupBy(_local_day()).agg(
         F.avg(F.when((name == "Black") & (src == C.SOURCE_OTHER), bid)).alias("black_bid"),
         F.avg(F.when(src == C.SOURCE_MEP, bid)).alias("mep_bid"),
         F.avg(F.when(src == C.SOURCE_CRYPTO, bid)).alias("crypto_bid"),
@@ -324,7 +327,7 @@ def flag_counts_by_day(mart: DataFrame, flags: Sequence[str] = FLAGS) -> DataFra
             F.count_if(~c).alias(f"{f}_false"),
             F.count_if(c.isNull()).alias(f"{f}_null"),
         ]
-    return mart.groupBy(_LOCAL_DATE).agg(*aggs)
+    return mart.groupBy(_local_day()).agg(*aggs)
 
 
 def high_gap_alerts(mart: DataFrame) -> DataFrame:
