@@ -189,4 +189,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     versions = batch_versions(spark, path)
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*versions)
+    out = None
+    for v in versions:
+        one = spark.read.schema(schema).option("basePath", v).parquet(v)
+        out = one if out is None else out.unionByName(one)
+    return out
