@@ -91,4 +91,7 @@ class MetricsConfig:
 RECENCY_MINUTES = 30
 
 # Largest per-key aggregate that is broadcast back onto its rows; larger ones are shuffle-joined.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 200_000
+
+# Largest lookup table that is broadcast.
+SMALL_TABLE_ROW_LIMIT = 100_000

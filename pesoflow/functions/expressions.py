@@ -62,18 +62,24 @@ def strict_gt(c: str | Column, threshold: float) -> Column:
 
 
 def _token_text(c: Column, dtype: str) -> Column:
+    """Length-prefixed text of one value ("<length>:<text>"), or "N" for NULL.
+
+    The prefix makes the joined text unambiguous whatever characters the values hold.
+    """
     if dtype == "double":
         # -0.0 + 0.0 is +0.0, so zeros of either sign render alike.
         text = (c + F.lit(0.0)).cast("string")
+    elif dtype == "timestamp":
+        text = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c).cast(
+            "string"
+        )
     else:
         text = c.cast("string")
-    # Escape the separator and the escape character, so the joined text is unambiguous.
-    escaped = F.regexp_replace(text, r"([\\-])", r"\\$1")
-    return F.coalesce(escaped, F.lit("\\N"))
+    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N"))
 
 
 def surrogate_key(columns: Sequence[tuple[str, str]]) -> Column:
-    """32-hex MD5 over the rendered values joined by '-'; NULL has its own marker.
+    """32-hex MD5 over the encoded values joined by '-'.
 
     `columns` lists (name, type) pairs with type "string", "double" or "timestamp".
     Rows equal in all values get the same token; distinct rows get distinct texts.

@@ -7,23 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pesoflow.config import BROADCAST_ROW_LIMIT, NULL_DISPLAY_NAMES
+from pesoflow.config import BROADCAST_ROW_LIMIT, NULL_DISPLAY_NAMES, SMALL_TABLE_ROW_LIMIT
 from pesoflow.sources.tables import ensure_checkpoint_dir
 
 
-def broadcast_checked(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the side is proven small by counting it."""
-    return F.broadcast(small) if small.count() <= limit else small
+def materialize_small(stats: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Compute a small side once and hint its broadcast, behind a proven size bound.
+
+    At most `limit` + 1 rows are fetched. When the side fits, its rows become a local
+    relation that is broadcast (what a broadcast join does with its build side
+    anyway), with the lineage cut. A larger side is stored in the reliable checkpoint
+    folder and returned unhinted, so the join becomes a shuffle join that adaptive
+    execution can split when keys are skewed.
+    """
+    spark = stats.sparkSession
+    rows = stats.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return F.broadcast(spark.createDataFrame(rows, stats.schema))
+    ensure_checkpoint_dir(spark)
+    return stats.checkpoint(eager=True)
 
 
-def materialize_small(stats: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute a per-key aggregate once, store it in the reliable checkpoint folder
-    (cutting its lineage), and hint a broadcast when its row count is within `limit`.
-    Larger aggregates are returned unhinted, so the join falls back to a shuffle join
-    that adaptive execution can split when keys are skewed."""
-    ensure_checkpoint_dir(stats.sparkSession)
-    stored = stats.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+def broadcast_checked(small: DataFrame, limit: int = SMALL_TABLE_ROW_LIMIT) -> DataFrame:
+    """A lookup-sized side, broadcast when proven small (see `materialize_small`)."""
+    return materialize_small(small, limit)
 
 
 def join_per_key(

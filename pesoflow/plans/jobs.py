@@ -308,7 +308,7 @@ def partition_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw crypto table rewritten partitioned by UTC extraction date."""
     wh = Warehouse.fresh(spark, "partition_raw_tables")
     raw = _read(spark, tables_dir, "crypto_quotes_raw").withColumn("extracted_date", utc_date("extracted_at"))
-    publish_table(raw.repartition("extracted_date"), wh.path("crypto_quotes_raw"), ["extracted_date"])
+    publish_table(raw, wh.path("crypto_quotes_raw"), ["extracted_date"])
     schema = runs.raw_table_schema("crypto", with_snapshot=False)
     return read_table(spark, wh.path("crypto_quotes_raw"), schema)
 

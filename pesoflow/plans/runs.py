@@ -141,11 +141,11 @@ def default_processed_at(raw: dict[str, DataFrame], zone: str = C.LOCAL_ZONE) ->
 
     One aggregate over the extraction column of each raw table (a pruned column scan).
     """
-    newest = None
+    maxima = None
     for df in raw.values():
-        v = df.agg(F.max(to_local_time("extracted_at", zone)).alias("m")).first()["m"]
-        if v is not None and (newest is None or v > newest):
-            newest = v
+        one = df.agg(F.max("extracted_at").alias("m"))
+        maxima = one if maxima is None else maxima.unionByName(one)
+    newest = maxima.agg(F.max(to_local_time("m", zone)).alias("m")).first()["m"]
     spark = next(iter(raw.values())).sparkSession
     if newest is None:
         return Q.local_now(spark, zone).replace(microsecond=0)

@@ -70,12 +70,20 @@ def _new_version_path(path: str) -> str:
     return f"{path.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def _writer(df: DataFrame, partition_by: list[str] | None):
+    """A writer that, for partitioned tables, first rebalances rows on the partition
+    columns: adaptive execution then cuts the data into advisory-size tasks, splitting
+    a hot partition value over several files and merging small ones, so a partitioned
+    write neither explodes into tasks x values tiny files nor sends one day to one task."""
+    if partition_by:
+        return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    return df.write
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table's content atomically for readers; returns the new version folder."""
     out = _new_version_path(path)
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
+    w = _writer(df, partition_by).mode("errorifexists")
     w.parquet(out)
     return out
 
@@ -86,10 +94,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     target = current_version(spark, path)
     if target is None:
         return publish_table(df, path, partition_by)
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+    _writer(df, partition_by).mode("append").parquet(target)
     return target
 
 
