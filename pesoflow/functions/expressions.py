@@ -50,6 +50,22 @@ def price_fallback(side: str | Column, price: str | Column) -> Column:
     return F.coalesce(col(side), col(price), F.lit(0.0))
 
 
+def exact_sum(c: str | Column) -> Column:
+    """Sum computed in decimal arithmetic, which is exact and so independent of the order
+    in which partitions are added (a double sum can differ in its last bits)."""
+    return F.sum(col(c).try_cast("decimal(38,12)"))
+
+
+def exact_avg(c: str | Column) -> Column:
+    """Mean with an exact decimal sum, returned as a double; the same on any partitioning."""
+    return exact_ratio(exact_sum(c), F.count(col(c)))
+
+
+def exact_ratio(total: Column, n: Column) -> Column:
+    """An exact decimal sum divided by a row count, as a double (NULL for no rows)."""
+    return F.try_divide(total, n).cast("double")
+
+
 def safe_ratio(a: str | Column, b: str | Column) -> Column:
     """a / b - 1; NULL when b is 0 or either side is NULL."""
     b = col(b)

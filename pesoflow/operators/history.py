@@ -15,6 +15,9 @@ from pyspark.sql.window import Window
 from pesoflow import config as C
 from pesoflow.functions.expressions import (
     TOKEN_COLUMNS,
+    exact_avg,
+    exact_ratio,
+    exact_sum,
     local_date,
     surrogate_key,
     to_local_time,
@@ -50,9 +53,9 @@ def benchmark_aggregates(bid: str = "total_bid_price", avg_bid: str = "avg_total
     """Per-group official retail, official wholesale and MEP benchmarks (NULL when absent)."""
     name = F.col("exchange_name")
     return [
-        F.avg(F.when(name == C.OFFICIAL_RETAILER, F.col(bid))).alias("official_retailer_dollar"),
-        F.avg(F.when(name == C.OFFICIAL_WHOLESALE, F.col(bid))).alias("official_wholesale_dollar"),
-        F.avg(F.when(name.startswith("mep"), F.col(avg_bid))).alias("avg_mep_dollar"),
+        exact_avg(F.when(name == C.OFFICIAL_RETAILER, F.col(bid))).alias("official_retailer_dollar"),
+        exact_avg(F.when(name == C.OFFICIAL_WHOLESALE, F.col(bid))).alias("official_wholesale_dollar"),
+        exact_avg(F.when(name.startswith("mep"), F.col(avg_bid))).alias("avg_mep_dollar"),
     ]
 
 
@@ -146,14 +149,14 @@ def run_visible_average(zone: str):
         keyed = df.withColumn(u, utc_date(ts)).withColumn(ld, local_date(to_local_time(ts, zone)))
         parts = keyed.groupBy(u, ld).agg(
             F.count(F.lit(1)).alias("__n"),
-            *[F.sum(zero_fill(src)).alias(f"__s_{name}") for name, src in columns.items()],
+            *[exact_sum(zero_fill(src)).alias(f"__s_{name}") for name, src in columns.items()],
         )
         w = Window.partitionBy(u).orderBy(ld).rowsBetween(Window.unboundedPreceding, 0)
         visible = parts.select(
             u,
             ld,
             *[
-                (F.sum(f"__s_{name}").over(w) / F.sum("__n").over(w)).alias(name)
+                exact_ratio(F.sum(f"__s_{name}").over(w), F.sum("__n").over(w)).alias(name)
                 for name in columns
             ],
         )

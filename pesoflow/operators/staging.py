@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pesoflow import config as C
-from pesoflow.functions.expressions import to_local_time, utc_date, zero_fill
+from pesoflow.functions.expressions import exact_avg, to_local_time, utc_date, zero_fill
 from pesoflow.operators.relational import join_per_key, map_values, union_sources
 
 STAGED_COLUMNS = [
@@ -38,7 +38,7 @@ def daily_average(df: DataFrame, columns: dict[str, str], ts: str = "extracted_a
     """
     keyed = df.withColumn(_DAY, utc_date(ts))
     stats = keyed.groupBy(_DAY).agg(
-        *[F.avg(zero_fill(src)).alias(name) for name, src in columns.items()]
+        *[exact_avg(zero_fill(src)).alias(name) for name, src in columns.items()]
     )
     return join_per_key(keyed, stats, [_DAY]).drop(_DAY)
 

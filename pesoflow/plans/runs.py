@@ -137,7 +137,8 @@ def ingest(snapshots: DataFrame, warehouse: Warehouse, sources=tuple(RAW_TABLES)
 
 
 def default_processed_at(raw: dict[str, DataFrame], zone: str = C.LOCAL_ZONE) -> dt.datetime:
-    """Local midnight after the newest raw extraction; the current local time if none.
+    """Local midnight after the newest extraction of the given tables; the current local
+    time if they are empty.
 
     One aggregate over the extraction column of each raw table (a pruned column scan).
     """
@@ -267,6 +268,8 @@ def payloads_to_metrics(
     """Landed snapshots to the mart: quarantine rejects, flatten into the raw tables,
     rebuild the history from them, then the mart."""
     spark = snapshots.sparkSession
+    if processed_at is None:
+        processed_at = default_processed_at({"snapshots": snapshots}, zone)
     ingest(snapshots, warehouse)
     raw = {
         s: read_ingested(spark, warehouse, s).select(*RAW_SCHEMAS[s].fieldNames(), "extracted_date")
