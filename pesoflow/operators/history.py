@@ -111,6 +111,13 @@ def prune_raw_from(raw: dict[str, DataFrame], utc_day_start: dt.datetime) -> dic
     return out
 
 
+def after_high_water_mark(df: DataFrame, mark, column: str = "extracted_ars_at") -> DataFrame:
+    """Rows strictly newer than the mark; every row when there is no mark (first run)."""
+    if mark is None:
+        return df
+    return df.where(F.col(column) > timestamp_literal(mark))
+
+
 def extend_history(
     raw: dict[str, DataFrame],
     lookup: DataFrame,
@@ -129,9 +136,7 @@ def extend_history(
     if m is not None:
         day = dt.datetime(m_utc.year, m_utc.month, m_utc.day)
         raw = prune_raw_from(raw, day)
-    staged = staging.stage_all(raw, lookup, zone)
-    if m is not None:
-        staged = staged.where(F.col("extracted_ars_at") > timestamp_literal(m))
+    staged = after_high_water_mark(staging.stage_all(raw, lookup, zone), m)
     return build_history(staged, processed_at)
 
 

@@ -43,6 +43,42 @@ def arbitrage_columns(threshold: float) -> dict[str, Column]:
     return {"arbitrage_ratio": ratio, "is_arbitrage_opportunity": ratio > F.lit(threshold)}
 
 
+def is_p2p(name: str = "exchange_name") -> Column:
+    """Case-sensitive test for 'P2P' in the mapped venue name."""
+    return F.col(name).contains("P2P")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Fee-inclusive spread: total ask over total bid, minus 1."""
+    return df.withColumn("spread", safe_ratio("total_ask_price", "total_bid_price"))
+
+
+def benchmark_gaps(df: DataFrame) -> DataFrame:
+    """Premium of the total bid over the official retail, official wholesale and MEP dollars."""
+    return df.withColumns(
+        {
+            "gap_over_official_retailer_exchange_rate": safe_ratio("total_bid_price", "official_retailer_dollar"),
+            "gap_over_official_wholesale_exchange_rate": safe_ratio("total_bid_price", "official_wholesale_dollar"),
+            "gap_over_mep_exchange_rate": safe_ratio("total_bid_price", "avg_mep_dollar"),
+        }
+    )
+
+
+def arbitrage(df: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Arbitrage ratio of the best bid over the best ask, and its strict flag."""
+    return df.withColumns(arbitrage_columns(threshold))
+
+
+def gap_flags(df: DataFrame, official: float = 0.45, mep: float = 0.03) -> DataFrame:
+    """Strict flags on the wholesale and MEP gaps; NULL on a NULL gap."""
+    return df.withColumns(
+        {
+            "is_high_official_gap": F.col("gap_over_official_wholesale_exchange_rate") > F.lit(official),
+            "is_high_mep_gap": F.col("gap_over_mep_exchange_rate") > F.lit(mep),
+        }
+    )
+
+
 def rate_metrics(history: DataFrame, cfg: MetricsConfig = MetricsConfig()) -> DataFrame:
     """Mart rows: one per non-official history row, with 28 columns.
 
@@ -57,22 +93,14 @@ def rate_metrics(history: DataFrame, cfg: MetricsConfig = MetricsConfig()) -> Da
     )
     best = keyed.groupBy(group_key).agg(*best_quote_aggregates(cfg.top_exchanges))
     joined = join_per_key(keyed, best, [group_key]).drop(group_key)
-    wholesale_gap = safe_ratio("total_bid_price", "official_wholesale_dollar")
-    mep_gap = safe_ratio("total_bid_price", "avg_mep_dollar")
-    out = joined.withColumns(
-        {
-            "gap_over_official_retailer_exchange_rate": safe_ratio(
-                "total_bid_price", "official_retailer_dollar"
-            ),
-            "gap_over_official_wholesale_exchange_rate": wholesale_gap,
-            "gap_over_mep_exchange_rate": mep_gap,
-            "spread": safe_ratio("total_ask_price", "total_bid_price"),
-            "is_p2p_exchange": F.col("exchange_name").contains("P2P"),
-            "is_top_cripto_exchanges": is_top_exchange(cfg.top_exchanges),
-            "is_high_mep_gap": mep_gap > F.lit(cfg.mep_gap_threshold),
-            "is_high_official_gap": wholesale_gap > F.lit(cfg.official_gap_threshold),
-            **arbitrage_columns(cfg.arbitrage_threshold),
-        }
+    out = (
+        joined.transform(benchmark_gaps)
+        .transform(spread)
+        .withColumns(
+            {"is_p2p_exchange": is_p2p(), "is_top_cripto_exchanges": is_top_exchange(cfg.top_exchanges)}
+        )
+        .transform(lambda d: arbitrage(d, cfg.arbitrage_threshold))
+        .transform(lambda d: gap_flags(d, cfg.official_gap_threshold, cfg.mep_gap_threshold))
     )
     return out.select(*MART_COLUMNS)
 
@@ -135,6 +163,24 @@ def lag_in_order(
     ).drop(b, "__rn", "__prev", *[f"__lag_{v}" for v in values])
 
 
+def lagged_values(
+    df: DataFrame,
+    values: Sequence[str],
+    key: Sequence[str] = ("source_reference", "exchange_name"),
+    order: Sequence[str] = ("extracted_ars_at", "updated_ars_at", "exchange_rate_token"),
+) -> DataFrame:
+    """`<value>_lagged`: the previous row's value per instrument, ordered NULLs first."""
+    return lag_in_order(df, list(key), list(order), list(values), F.date_trunc("HOUR", F.col(order[0])))
+
+
+def change_flags(df: DataFrame, values: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+    """`change_<value>` relative to its lagged value, and `is_high_change_<value>` above a threshold."""
+    out = df.withColumns({f"change_{v}": safe_ratio(v, f"{v}_lagged") for v in values})
+    return out.withColumns(
+        {f"is_high_change_{v}": F.col(f"change_{v}") > F.lit(t) for v, t in zip(values, thresholds)}
+    )
+
+
 LAGGED_VALUES = (
     "total_bid_price",
     "gap_over_official_wholesale_exchange_rate",
@@ -154,19 +200,10 @@ def lagged_quote_changes(
             "gap_over_mep_exchange_rate": safe_ratio("total_bid_price", "avg_mep_dollar"),
         }
     )
-    lagged = lag_in_order(
-        kept,
-        ["source_reference", "exchange_name"],
-        ["extracted_ars_at", "updated_ars_at", "exchange_rate_token"],
-        LAGGED_VALUES,
-        F.date_trunc("HOUR", F.col("extracted_ars_at")),
-    )
-    changes = {f"change_{v}": safe_ratio(v, f"{v}_lagged") for v in LAGGED_VALUES}
-    flags = {
-        f"is_high_change_{v}": F.col(f"change_{v}") > F.lit(t)
-        for v, t in zip(LAGGED_VALUES, thresholds)
-    }
-    return lagged.withColumns(changes).withColumns(flags).select(
+    lagged = lagged_values(kept, LAGGED_VALUES)
+    changes = [f"change_{v}" for v in LAGGED_VALUES]
+    flags = [f"is_high_change_{v}" for v in LAGGED_VALUES]
+    return change_flags(lagged, LAGGED_VALUES, thresholds).select(
         "exchange_rate_token",
         "source_reference",
         "exchange_name",

@@ -43,6 +43,14 @@ def daily_average(df: DataFrame, columns: dict[str, str], ts: str = "extracted_a
     return join_per_key(keyed, stats, [_DAY]).drop(_DAY)
 
 
+def tag_source(df: DataFrame, source: str, description: str | None = None) -> DataFrame:
+    """Add the constant source label and, when given, the constant description."""
+    cols = {"source_reference": F.lit(source)}
+    if description is not None:
+        cols["indicator_description"] = F.lit(description)
+    return df.withColumns(cols)
+
+
 def _local_times(zone: str):
     return [
         to_local_time("updated_at", zone).alias("updated_ars_at"),

@@ -24,6 +24,7 @@ from pesoflow.operators import quality as Q
 from pesoflow.operators import reports as R
 from pesoflow.operators import staging as S
 from pesoflow.plans import runs
+from pesoflow.sources.landing import store_failures
 from pesoflow.sources.tables import SnapshotFolder, Warehouse, publish_table, read_table
 
 
@@ -329,7 +330,7 @@ def check_recency(spark: SparkSession, tables_dir: str, now: dt.datetime | None
     staged = runs.staged_models(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir))
     rec = Q.recency(Q.newest_extraction(staged), now or Q.local_now(spark))
     wh = Warehouse.fresh(spark, "check_recency")
-    publish_table(rec.where((F.col("model") == "stage_crypto") & F.col("stale")), wh.path("recency_failures_stage_crypto"))
+    store_failures(rec.where((F.col("model") == "stage_crypto") & F.col("stale")), "recency_stage_crypto", wh)
     return rec
 
 

@@ -97,10 +97,19 @@ def ingest_source(snapshots: DataFrame, source: str, warehouse: Warehouse) -> No
     redelivery appends nothing twice."""
     spark = snapshots.sparkSession
     api, flatten = P.FLATTENERS[source]
-    rows = flatten(P.read_payloads(snapshots, api))
+    payloads = P.read_payloads(snapshots, api)
+    rows = flatten(payloads)
     target = warehouse.path(RAW_TABLES[source])
     if warehouse.exists(spark, RAW_TABLES[source]):
-        done = read_ingested(spark, warehouse, source).select("snapshot_id").distinct()
+        # A snapshot's rows sit in the partition of its UTC extraction date, so only the
+        # partitions of the incoming dates are read to find ids stored before.
+        days = [r[0] for r in payloads.select(utc_date("extracted_at")).distinct().collect()]
+        done = (
+            read_ingested(spark, warehouse, source)
+            .where(F.col("extracted_date").isin(*days))
+            .select("snapshot_id")
+            .distinct()
+        )
         rows = rows.join(done, "snapshot_id", "left_anti")
     append_table(rows.withColumn("extracted_date", utc_date("extracted_at")), target, ["extracted_date"])
 

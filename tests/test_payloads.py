@@ -185,3 +185,24 @@ def test_key_drift_and_redelivery(spark):
     assert drift == {"a": (2, 1.0), "b": (1, 0.5)}
     red = P.redelivered_snapshots(s).collect()
     assert [(r["snapshot_id"], r["copies"], r["first_landed_at"]) for r in red] == [(1, 2, EXT)]
+
+
+def test_bare_payload_files_and_seed_csv(spark, scratch_dir):
+    import os
+
+    from pesoflow.sources.landing import read_bare_payloads, read_seed
+
+    folder = os.path.join(scratch_dir, "usdt")
+    os.makedirs(folder)
+    for i in range(2):
+        with open(os.path.join(folder, f"poll-{i}.json"), "w") as f:
+            f.write(json.dumps(USDT))
+    s = read_bare_payloads(spark, folder, "usdt")
+    assert s.select("snapshot_id").distinct().count() == 2
+    assert P.flatten_crypto(P.read_payloads(s, "usdt")).count() == 2
+    with pytest.raises(ValueError):
+        read_bare_payloads(spark, folder, "usd ")
+    seed = os.path.join(scratch_dir, "seed.csv")
+    with open(seed, "w") as f:
+        f.write("exchange_name_original,exchange_name_new\nbuenbit,Buenbit\nbinancep2p,Binance P2P\n")
+    assert [tuple(r) for r in read_seed(spark, seed).collect()] == [("buenbit", "Buenbit"), ("binancep2p", "Binance P2P")]
