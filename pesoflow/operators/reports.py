@@ -383,3 +383,48 @@ def approx_gap_quantiles_by_instrument(history: DataFrame, accuracy: int = 10000
             F.percentile_approx(g, 0.95, accuracy).alias("p95"),
         )
     )
+
+
+def best_quote_venues(history: DataFrame, cfg=None) -> DataFrame:
+    """Per processing run, the top venue quoting the best bid and the one quoting the best
+    ask (ties: the alphabetically first name), so an arbitrage signal names the venues."""
+    from pesoflow.config import MetricsConfig
+    from pesoflow.operators.metrics import arbitrage_columns, qualifies_for_best
+
+    cfg = cfg or MetricsConfig()
+    q = qualifies_for_best(cfg.top_exchanges)
+    bid, ask, name = F.col("total_bid_price"), F.col("total_ask_price"), F.col("exchange_name")
+    kept = exclude_official(history)
+    agg = kept.groupBy("processed_ars_at").agg(
+        F.min_by(F.when(q & bid.isNotNull(), name), F.when(q & bid.isNotNull(), F.struct(-bid, name))).alias(
+            "best_bid_venue"
+        ),
+        F.max(F.when(q, bid)).alias("max_total_bid_price"),
+        F.min_by(F.when(q & ask.isNotNull(), name), F.when(q & ask.isNotNull(), F.struct(ask, name))).alias(
+            "best_ask_venue"
+        ),
+        F.min(F.when(q, ask)).alias("min_total_ask_price"),
+    )
+    return agg.withColumns(arbitrage_columns(cfg.arbitrage_threshold))
+
+
+def mep_settlement_spread_by_day(raw_mep: DataFrame, zone: str = C.LOCAL_ZONE) -> DataFrame:
+    """Per local date and bond: mean immediate (ci) and next-day (24 hs) bond-implied
+    prices and the next-day premium over immediate settlement. Zero or missing prices
+    mean no quote and are left out."""
+    name = F.col("mep_name")
+    priced = raw_mep.where(
+        name.isin(*[n for _, _, n in C.MEP_PATHS]) & (F.col("total_bid_price") > 0)
+    )
+    bond = F.split(name, " ").getItem(1)
+    ci = name.endswith(" ci")
+    price = F.col("total_bid_price")
+    out = priced.groupBy(
+        local_date(to_local_time("extracted_at", zone)).alias("local_date"), bond.alias("bond")
+    ).agg(
+        F.count_if(ci).alias("ci_rows"),
+        F.avg(F.when(ci, price)).alias("ci_avg_price"),
+        F.count_if(~ci).alias("next_day_rows"),
+        F.avg(F.when(~ci, price)).alias("next_day_avg_price"),
+    )
+    return out.withColumn("settlement_premium", safe_ratio("next_day_avg_price", "ci_avg_price"))

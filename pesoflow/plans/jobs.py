@@ -413,3 +413,11 @@ def snapshot_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFram
 
 def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.payload_key_drift(_read(spark, tables_dir, "snapshots"))
+
+
+def best_quote_venues_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.best_quote_venues(_history(spark, tables_dir))
+
+
+def mep_settlement_spread_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.mep_settlement_spread_by_day(_read(spark, tables_dir, "mep_quotes_raw"))
