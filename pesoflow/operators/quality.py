@@ -90,6 +90,25 @@ def recency(
     )
 
 
+def newest_raw_extraction(raw: dict[str, DataFrame], zone: str = C.LOCAL_ZONE) -> DataFrame:
+    """Greatest local extraction time per staged model, read straight from the raw tables
+    (the staged rows of a model are its raw rows, official ones restricted to ids 4 and 5),
+    so the check scans one column instead of staging the data."""
+    from pesoflow.functions.expressions import to_local_time
+
+    models = {"crypto": "stage_crypto", "mep": "stage_mep", "official": "stage_official", "other": "stage_other"}
+    out = None
+    for source, model in models.items():
+        df = raw[source]
+        if source == "official":
+            df = df.where(F.col("indicator_id").isin(*C.OFFICIAL_INDICATORS))
+        one = df.agg(F.max("extracted_at").alias("m")).select(
+            F.lit(model).alias("model"), to_local_time("m", zone).alias("newest_extracted_ars_at")
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def newest_extraction(staged: dict[str, DataFrame]) -> DataFrame:
     """Greatest extracted_ars_at per staged model (NULL for an empty one)."""
     out = None

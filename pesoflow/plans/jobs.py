@@ -327,8 +327,7 @@ def null_counts_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_recency(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Freshness of the four staged sources; the crypto failure row is stored."""
-    staged = runs.staged_models(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir))
-    rec = Q.recency(Q.newest_extraction(staged), now or Q.local_now(spark))
+    rec = Q.recency(Q.newest_raw_extraction(runs.read_raw(spark, tables_dir)), now or Q.local_now(spark))
     wh = Warehouse.fresh(spark, "check_recency")
     store_failures(rec.where((F.col("model") == "stage_crypto") & F.col("stale")), "recency_stage_crypto", wh)
     return rec
@@ -368,8 +367,7 @@ def quality_report(spark: SparkSession, tables_dir: str, now: dt.datetime | None
         Q.unique_rule("venue_aliases", "exchange_name_original"),
         Q.unique_rule("venue_aliases", "exchange_name_new"),
     ]
-    staged = runs.staged_models(runs.read_raw(spark, tables_dir), tables["venue_aliases"])
-    rec = Q.recency(Q.newest_extraction(staged), now or Q.local_now(spark))
+    rec = Q.recency(Q.newest_raw_extraction(runs.read_raw(spark, tables_dir)), now or Q.local_now(spark))
     return Q.evaluate_rules(tables, rules).unionByName(Q.recency_rules_report(rec))
 
 

@@ -91,13 +91,15 @@ def read_ingested(spark: SparkSession, warehouse: Warehouse, source: str) -> Dat
     return read_table(spark, warehouse.path(RAW_TABLES[source]), raw_table_schema(source))
 
 
-def ingest_source(snapshots: DataFrame, source: str, warehouse: Warehouse) -> None:
+def ingest_source(snapshots: DataFrame, source: str, warehouse: Warehouse, payloads: DataFrame | None = None) -> None:
     """Flatten one source's accepted snapshots and append them, partitioned by UTC
     extraction date. Snapshot ids already in the table are skipped, so a rerun or a
-    redelivery appends nothing twice."""
+    redelivery appends nothing twice. `payloads` may pass the API's distinct
+    snapshots when they are already computed."""
     spark = snapshots.sparkSession
     api, flatten = P.FLATTENERS[source]
-    payloads = P.read_payloads(snapshots, api)
+    if payloads is None:
+        payloads = P.read_payloads(snapshots, api)
     rows = flatten(payloads)
     target = warehouse.path(RAW_TABLES[source])
     if warehouse.exists(spark, RAW_TABLES[source]):
@@ -138,11 +140,25 @@ def quarantine(snapshots: DataFrame, warehouse: Warehouse, apis: tuple[str, ...]
 
 
 def ingest(snapshots: DataFrame, warehouse: Warehouse, sources=tuple(RAW_TABLES)) -> None:
-    """Quarantine rejects, then append each source's flattened rows."""
+    """Quarantine rejects, then append each source's flattened rows.
+
+    The distinct snapshots of an API are computed once; when two sources flatten the
+    same API (bond-implied and other rates both come from 'usd'), they are kept in
+    executor storage between the two writes (recomputed from lineage if lost).
+    """
     apis = tuple(sorted({P.FLATTENERS[s][0] for s in sources}))
     quarantine(snapshots, warehouse, apis)
-    for s in sources:
-        ingest_source(snapshots, s, warehouse)
+    for api in apis:
+        mine = [s for s in sources if P.FLATTENERS[s][0] == api]
+        payloads = P.read_payloads(snapshots, api)
+        if len(mine) > 1:
+            payloads = payloads.persist()
+        try:
+            for s in mine:
+                ingest_source(snapshots, s, warehouse, payloads)
+        finally:
+            if len(mine) > 1:
+                payloads.unpersist()
 
 
 def default_processed_at(raw: dict[str, DataFrame], zone: str = C.LOCAL_ZONE) -> dt.datetime:
@@ -185,9 +201,9 @@ def post_build_checks(history: DataFrame, mart: DataFrame, warehouse: Warehouse)
     return stored
 
 
-def recency_warnings(staged: dict[str, DataFrame], now: dt.datetime) -> DataFrame:
+def recency_warnings(raw: dict[str, DataFrame], now: dt.datetime, zone: str = C.LOCAL_ZONE) -> DataFrame:
     """Freshness of each staged source; stale sources are logged as warnings only."""
-    rec = Q.recency(Q.newest_extraction(staged), now)
+    rec = Q.recency(Q.newest_raw_extraction(raw, zone), now)
     for r in rec.where("stale").collect():
         log.warning("source %s is stale (newest %s)", r["model"], r["newest_extracted_ars_at"])
     return rec
@@ -240,7 +256,7 @@ def daily_elt_run(
 ) -> DataFrame:
     """Stage, extend the history incrementally, rebuild the mart, then check and warn."""
     spark = lookup.sparkSession
-    recency_warnings(staged_models(raw, lookup, zone), now or Q.local_now(spark, zone))
+    recency_warnings(raw, now or Q.local_now(spark, zone), zone)
     extend(raw, lookup, warehouse, processed_at, zone)
     history = warehouse.read(spark, "quote_history")
     mart = publish_mart(history, warehouse, cfg)

@@ -84,3 +84,14 @@ def test_partitioned_reads_prune_days(spark):
     assert "PartitionFilters: [isnotnull(extracted_date" in plan
     raw = jobs._read(spark, data_dir("sf0.001"), "crypto_quotes_raw")
     assert recent.count() == raw.where(F.to_date("extracted_at") >= F.lit(d)).count()
+
+
+def test_recency_from_raw_equals_recency_from_staged(spark):
+    from pesoflow.operators import quality as Q
+
+    folder = data_dir("odd")
+    raw = runs.read_raw(spark, folder)
+    staged = runs.staged_models(raw, jobs._lookup(spark, folder))
+    a = rows_of_spark(Q.newest_raw_extraction(raw))
+    b = rows_of_spark(Q.newest_extraction(staged))
+    assert_same_rows(a, b, "newest extraction")
