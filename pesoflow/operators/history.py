@@ -100,13 +100,16 @@ def high_water_mark(existing: DataFrame | None, zone: str = C.LOCAL_ZONE):
 
 def prune_raw_from(raw: dict[str, DataFrame], utc_day_start: dt.datetime) -> dict[str, DataFrame]:
     """Keep whole UTC days from `utc_day_start` on; the filter reaches the Parquet scan,
-    and the partition filter prunes folders of tables partitioned by extracted_date."""
+    and the partition filter prunes folders of tables partitioned by extracted_date or
+    extracted_month."""
     start = timestamp_literal(utc_day_start)
     out = {}
     for k, df in raw.items():
         cond = F.col("extracted_at") >= start
         if "extracted_date" in df.columns:
             cond = cond & (F.col("extracted_date") >= F.lit(utc_day_start.date()))
+        if "extracted_month" in df.columns:
+            cond = cond & (F.col("extracted_month") >= F.lit(utc_day_start.date().replace(day=1)))
         out[k] = df.where(cond)
     return out
 
