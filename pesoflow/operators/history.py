@@ -183,37 +183,7 @@ def replay_daily_runs(
     D-1, so it appends exactly the staged rows of day D. Their UTC-day means cover
     only the rows of their UTC date visible at that time, and their benchmarks cover
     day D, which is the whole run. This gives the same rows as running the days in
-    order (see `replay_daily_runs_in_order`) without one job per day.
+    order without one job per day.
     """
     staged = staging.stage_all(raw, lookup, zone, averager=run_visible_average(zone))
     return build_history(staged, next_local_midnight("extracted_ars_at"))
-
-
-def replay_daily_runs_in_order(
-    raw: dict[str, DataFrame], lookup: DataFrame, zone: str = C.LOCAL_ZONE, sink=None
-) -> DataFrame:
-    """Literal backfill: one incremental run per local day, in date order.
-
-    Each run sees raw rows extracted (local time) before its processed time, and its
-    mark comes from the rows appended by earlier runs. `sink(rows)` stores each run's
-    rows and returns the stored history as a DataFrame; without it rows are
-    accumulated in a local union, which only suits small inputs.
-    """
-    staged = staging.stage_all(raw, lookup, zone)
-    days = [
-        r[0]
-        for r in staged.select(local_date("extracted_ars_at").alias("d"))
-        .distinct()
-        .orderBy("d")
-        .collect()
-    ]
-    stored: DataFrame | None = None
-    for d in days:
-        p = dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1)
-        visible = {
-            k: v.where(to_local_time("extracted_at", zone) < timestamp_literal(p))
-            for k, v in raw.items()
-        }
-        new = extend_history(visible, lookup, stored, p, zone)
-        stored = sink(new) if sink else (new if stored is None else stored.unionByName(new))
-    return stored

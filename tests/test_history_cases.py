@@ -15,6 +15,7 @@ from pesoflow.operators import staging as S
 from pesoflow.plans import runs
 from pesoflow.sources.tables import Warehouse
 from tests import cases
+from tests.brute_force import replay_daily_runs_in_order
 from tests.cases import T
 
 P1 = T(2024, 9, 12, 0, 0, 0)
@@ -185,7 +186,7 @@ def test_replay_single_pass_equals_runs_in_order(spark):
         ),
     }
     fast = H.replay_daily_runs(raw, lookup)
-    slow = H.replay_daily_runs_in_order(raw, lookup)
+    slow = replay_daily_runs_in_order(raw, lookup)
     cols = fast.columns
     def key(r):
         return tuple(str(r[c]) for c in cols)
