@@ -55,22 +55,27 @@ def stage_crypto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_mep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged bond-implied quotes: zero-filled bid, UTC-day mean, fixed description, local times."""
     return S.stage_mep(_read(spark, tables_dir, "mep_quotes_raw"))
 
 
 def stage_official(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged official retail and wholesale rates (indicators 4 and 5), zero-filled, with UTC-day means."""
     return S.stage_official(_read(spark, tables_dir, "indicators_raw"))
 
 
 def stage_other(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged savings, tourist and informal quotes: labelled, zero-filled, UTC-day means."""
     return S.stage_other(_read(spark, tables_dir, "other_quotes_raw"))
 
 
 def union_staged_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four staged sources stacked by column name, missing columns NULL."""
     return S.stage_all(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir))
 
 
 def daily_source_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean zero-filled bid and ask per source and UTC extraction date."""
     return S.daily_source_averages(runs.read_raw(spark, tables_dir))
 
 
@@ -78,25 +83,30 @@ def daily_source_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_venue_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the venue lookup (no NULLs, no repeated values) and publish it."""
     wh = Warehouse.fresh(spark, "load_venue_aliases")
     return runs.load_lookup(_lookup(spark, tables_dir), wh)
 
 
 def map_venue_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw venue name with its rows and display name; unmatched names kept."""
     return R.map_venue_names(_read(spark, tables_dir, "crypto_quotes_raw"), _lookup(spark, tables_dir))
 
 
 def map_venue_names_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw venue name with its rows and display name; unmatched names NULL."""
     return R.map_venue_names(
         _read(spark, tables_dir, "crypto_quotes_raw"), _lookup(spark, tables_dir), strict=True
     )
 
 
 def unmapped_venue_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw venue names the lookup does not match, to keep the lookup up to date."""
     return R.unmapped_venue_names(_read(spark, tables_dir, "crypto_quotes_raw"), _lookup(spark, tables_dir))
 
 
 def unused_venue_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup entries that no raw venue name matches."""
     return R.unused_venue_aliases(_read(spark, tables_dir, "crypto_quotes_raw"), _lookup(spark, tables_dir))
 
 
@@ -134,28 +144,33 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_elt_run(spark: SparkSession, tables_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
+    """The daily run: extend the stored history incrementally, rebuild the mart, check and warn."""
     wh = _warehouse_with_history(spark, tables_dir, "daily_elt_run")
     return runs.daily_elt_run(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir), wh, processed_at)
 
 
 def full_refresh_run(spark: SparkSession, tables_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Full refresh: rebuild the whole history from the raw tables in one run, then the mart."""
     wh = Warehouse.fresh(spark, "full_refresh_run")
     return runs.full_refresh(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir), wh, processed_at)
 
 
 def payloads_to_metrics(spark: SparkSession, tables_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Landed snapshots to the mart: quarantine rejects, flatten, build the history and the mart."""
     wh = Warehouse.fresh(spark, "payloads_to_metrics")
     lookup = runs.load_lookup(_lookup(spark, tables_dir), wh)
     return runs.payloads_to_metrics(_read(spark, tables_dir, "snapshots"), lookup, wh, processed_at)
 
 
 def incremental_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, staged rows an incremental run would skip as not newer than the stored mark."""
     mark, _ = H.high_water_mark(_history(spark, tables_dir))
     staged = S.stage_all(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir))
     return R.incremental_dropped_rows(staged, mark)
 
 
 def history_token_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History tokens found on more than one row (the uniqueness check)."""
     return Q.repeated_values(_history(spark, tables_dir), "exchange_rate_token")
 
 
@@ -167,26 +182,32 @@ def dedupe_quote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def official_benchmarks_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Official retail and wholesale benchmarks per local extraction date."""
     return R.official_benchmarks_by_day(_read(spark, tables_dir, "indicators_raw"))
 
 
 def mep_benchmark_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MEP benchmark per local date: row-weighted mean of the UTC-day means."""
     return R.mep_benchmark_by_day(S.stage_mep(_read(spark, tables_dir, "mep_quotes_raw")))
 
 
 def distinct_official_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Official-rate names present in the data and the benchmark column each feeds."""
     return R.distinct_official_names(_read(spark, tables_dir, "indicators_raw"))
 
 
 def benchmark_restatement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored history rows whose benchmarks differ from a rebuild over the same rows."""
     return R.benchmark_restatement_check(_history(spark, tables_dir))
 
 
 def days_missing_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local dates with history rows lacking an official or MEP benchmark."""
     return R.days_missing_benchmarks(_history(spark, tables_dir))
 
 
 def history_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and source: rows, extraction window, zero bids and repeated-token rows."""
     return R.history_run_summary(_history(spark, tables_dir))
 
 
@@ -207,24 +228,29 @@ def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_quotes_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best top-venue crypto bid and ask per processing run, with arbitrage ratio and flag."""
     return M.best_quotes(_history(spark, tables_dir), "processed_ars_at")
 
 
 def best_quotes_by_local_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best top-venue crypto bid and ask per local date, comparing quotes of one day."""
     return M.best_quotes(_history(spark, tables_dir), "local_date")
 
 
 def lagged_quote_changes(
     spark: SparkSession, tables_dir: str, thresholds: tuple[float, float, float] = (0.05, 0.05, 0.05)
 ) -> DataFrame:
+    """Previous value and relative change of each instrument's bid and gaps, with alert flags."""
     return M.lagged_quote_changes(_history(spark, tables_dir), thresholds)
 
 
 def flag_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of true, false and NULL alert flags in the mart."""
     return R.flag_counts_by_day(_mart(spark, tables_dir))
 
 
 def premium_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily premium of each free-market instrument over the wholesale and MEP dollars."""
     return R.premium_daily_summary(_history(spark, tables_dir))
 
 
@@ -236,10 +262,12 @@ def high_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_dollar_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily informal, bond-implied and crypto bids against the official wholesale rate."""
     return R.daily_dollar_board(_history(spark, tables_dir))
 
 
 def approx_gap_quantiles_by_instrument(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of each instrument's wholesale premium."""
     return R.approx_gap_quantiles_by_instrument(_history(spark, tables_dir))
 
 
@@ -247,34 +275,42 @@ def approx_gap_quantiles_by_instrument(spark: SparkSession, tables_dir: str) ->
 
 
 def venue_spread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mapped venue: rows, quoted, missing and crossed quotes, mean fee-inclusive spread."""
     return R.venue_spread_stats(_read(spark, tables_dir, "crypto_quotes_raw"), _lookup(spark, tables_dir))
 
 
 def latest_quote_per_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent raw quote of each mapped venue (the current board)."""
     return R.latest_quote_per_venue(_read(spark, tables_dir, "crypto_quotes_raw"), _lookup(spark, tables_dir))
 
 
 def venue_daily_bid_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date and venue: opening, closing, lowest and highest total bid."""
     return R.venue_daily_bid_range(_read(spark, tables_dir, "crypto_quotes_raw"), _lookup(spark, tables_dir))
 
 
 def venue_poll_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of polls in which each raw venue name answered."""
     return R.venue_poll_coverage(_read(spark, tables_dir, "crypto_quotes_raw"))
 
 
 def stale_quotes(spark: SparkSession, tables_dir: str, max_age_seconds: int = 1800) -> DataFrame:
+    """Crypto quotes already older than `max_age_seconds` when polled, or without update time."""
     return R.stale_quotes(_read(spark, tables_dir, "crypto_quotes_raw"), max_age_seconds)
 
 
 def indicator_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last polled value of each central-bank indicator per value date."""
     return R.indicator_daily_series(_read(spark, tables_dir, "indicators_raw"))
 
 
 def indicator_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of each indicator on its clean daily series."""
     return R.indicator_daily_changes(R.indicator_daily_series(_read(spark, tables_dir, "indicators_raw")))
 
 
 def approx_daily_bid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of staged crypto total bids per UTC day."""
     raw = _read(spark, tables_dir, "crypto_quotes_raw").withColumn("extracted_date", utc_date("extracted_at"))
     staged = S.stage_crypto(raw, _lookup(spark, tables_dir))
     # The staged row's UTC day equals the local extraction time shifted back to UTC.
@@ -286,10 +322,12 @@ def approx_daily_bid_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_distinct_venues_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and approximate distinct raw venue names per UTC month."""
     return R.approx_distinct_venues_by_month(_read(spark, tables_dir, "crypto_quotes_raw"))
 
 
 def raw_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows in each raw table: totals, distinct rows, repeated groups, surplus."""
     out = None
     for name in runs.RAW_TABLES.values():
         one = Q.duplicate_stats(_read(spark, tables_dir, name), name)
@@ -318,6 +356,7 @@ def partition_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_counts_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every column of the raw tables and the history, one pass per table."""
     out = None
     for name in [*runs.RAW_TABLES.values(), "quote_history"]:
         one = Q.null_counts(_read(spark, tables_dir, name), name)
@@ -384,38 +423,47 @@ def _ingest_job(spark: SparkSession, tables_dir: str, source: str, columns: list
 
 
 def ingest_crypto_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten accepted crypto-venue snapshots into the raw crypto table (partitioned by UTC day)."""
     return _ingest_job(spark, tables_dir, "crypto", ["snapshot_id", *schemas.CRYPTO_RAW.fieldNames()])
 
 
 def ingest_mep_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten accepted dollar snapshots into the four bond-implied rows each, into the raw MEP table."""
     return _ingest_job(spark, tables_dir, "mep", ["snapshot_id", *schemas.MEP_RAW.fieldNames()])
 
 
 def ingest_other_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten accepted dollar snapshots into savings, tourist and informal rows, into the raw table."""
     return _ingest_job(spark, tables_dir, "other", ["snapshot_id", *schemas.OTHER_RAW.fieldNames()])
 
 
 def ingest_indicator_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flatten accepted central-bank snapshots into one raw row per published indicator."""
     return _ingest_job(
         spark, tables_dir, "official", ["snapshot_id", "element_index", *schemas.INDICATORS_RAW.fieldNames()]
     )
 
 
 def ingest_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and rejected snapshots per API name and UTC day, with reasons and duplicates."""
     return P.ingest_status(_read(spark, tables_dir, "snapshots"))
 
 
 def snapshot_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots that landed more than once, with copy counts and landing times."""
     return P.redelivered_snapshots(_read(spark, tables_dir, "snapshots"))
 
 
 def payload_key_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of parsed snapshots per API name and month carrying each top-level key."""
     return P.payload_key_drift(_read(spark, tables_dir, "snapshots"))
 
 
 def best_quote_venues_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, which top venues quote the best bid and ask, with the arbitrage signal."""
     return R.best_quote_venues(_history(spark, tables_dir))
 
 
 def mep_settlement_spread_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date and bond, the next-day settlement premium over immediate settlement."""
     return R.mep_settlement_spread_by_day(_read(spark, tables_dir, "mep_quotes_raw"))
