@@ -72,11 +72,6 @@ def safe_ratio(a: str | Column, b: str | Column) -> Column:
     return F.when(b == 0, F.lit(None).cast("double")).otherwise(F.try_divide(col(a), b) - 1)
 
 
-def strict_gt(c: str | Column, threshold: float) -> Column:
-    """Strict one-sided comparison on the unrounded value; NULL stays NULL."""
-    return col(c) > F.lit(threshold)
-
-
 def _token_text(c: Column, dtype: str) -> Column:
     """Length-prefixed text of one value ("<length>:<text>"), or "N" for NULL.
 

@@ -109,8 +109,3 @@ def union_sources(*dfs: DataFrame, columns: Sequence[str] | None = None) -> Data
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of a column with their row counts, most frequent first."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), column)
-
-
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Distinct rows, NULL equal to NULL, text compared exactly."""
-    return df.distinct()

@@ -46,7 +46,7 @@ def read_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {k: f.read(spark, name) for k, name in RAW_TABLES.items()}
 
 
-class LookupError_(ValueError):
+class LookupRejected(ValueError):
     """The venue lookup has NULLs or repeated values."""
 
 
@@ -63,7 +63,7 @@ def validate_lookup(lookup: DataFrame) -> None:
         if rep:
             problems.append(f"{c} has {rep} repeated values")
     if problems:
-        raise LookupError_("venue lookup rejected: " + "; ".join(problems))
+        raise LookupRejected("venue lookup rejected: " + "; ".join(problems))
 
 
 def load_lookup(lookup: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:
