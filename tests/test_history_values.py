@@ -22,6 +22,8 @@ CASES = {
     "stream_extend_history_daily": (stream_jobs.stream_extend_history_daily, "appended_history_values"),
     "full_refresh_run": (jobs.full_refresh_run, "full_refresh_mart_values"),
     "daily_elt_run": (jobs.daily_elt_run, "daily_run_mart_values"),
+    "payloads_to_metrics": (jobs.payloads_to_metrics, "end_to_end_mart_values"),
+    "stream_metrics": (stream_jobs.stream_metrics, "end_to_end_mart_values"),
 }
 
 
