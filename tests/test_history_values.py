@@ -23,6 +23,7 @@ CASES = {
     "full_refresh_run": (jobs.full_refresh_run, "full_refresh_mart_values"),
     "daily_elt_run": (jobs.daily_elt_run, "daily_run_mart_values"),
     "payloads_to_metrics": (jobs.payloads_to_metrics, "end_to_end_mart_values"),
+    "replay_daily_runs": (jobs.replay_daily_runs, "replay_history_values"),
     "stream_metrics": (stream_jobs.stream_metrics, "end_to_end_mart_values"),
 }
 
@@ -43,7 +44,7 @@ def test_values_match_reference_sql(spark, name, scale):
     fn, sql = CASES[name]
     folder = data_dir(scale)
     out = fn(spark, folder)
-    if name in ("build_quote_history", "extend_quote_history", "stream_extend_history_daily"):
+    if name in ("build_quote_history", "extend_quote_history", "stream_extend_history_daily", "replay_daily_runs"):
         check_tokens(out)
     got = rows_of_spark(out.drop("exchange_rate_token"))
     want = rows_of_duckdb(SQL[sql], folder, TABLES)
