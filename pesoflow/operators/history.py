@@ -59,10 +59,18 @@ def benchmark_aggregates(bid: str = "total_bid_price", avg_bid: str = "avg_total
     ]
 
 
+def feeds_benchmark() -> Column:
+    """Rows that enter a benchmark: the two official rates and names starting with 'mep'."""
+    name = F.col("exchange_name")
+    return name.isin(C.OFFICIAL_RETAILER, C.OFFICIAL_WHOLESALE) | name.startswith("mep")
+
+
 def with_benchmarks(df: DataFrame) -> DataFrame:
     """Put each local date's benchmarks on every row of that date; 0 where there is none."""
     keyed = df.withColumn(_LD, local_date("extracted_ars_at"))
-    stats = keyed.groupBy(_LD).agg(*benchmark_aggregates())
+    # Only rows that feed a benchmark enter the aggregate; the filter is pushed into
+    # each source's scan, so most crypto rows are dropped before any join.
+    stats = keyed.where(feeds_benchmark()).groupBy(_LD).agg(*benchmark_aggregates())
     joined = join_per_key(keyed, stats, [_LD]).drop(_LD)
     return joined.withColumns(
         {
