@@ -428,3 +428,22 @@ def mep_settlement_spread_by_day(raw_mep: DataFrame, zone: str = C.LOCAL_ZONE) -
         F.avg(F.when(~ci, price)).alias("next_day_avg_price"),
     )
     return out.withColumn("settlement_premium", safe_ratio("next_day_avg_price", "ci_avg_price"))
+
+
+def venue_quote_age_by_day(
+    raw: DataFrame, lookup: DataFrame, max_age_seconds: int = 1800, accuracy: int = 10000, zone: str = C.LOCAL_ZONE
+) -> DataFrame:
+    """Per local date and mapped venue: how old quotes were when polled. The median is
+    approximate (bounded memory per group), the maximum and the counts are exact."""
+    m = mapped_quotes(raw, lookup).where(F.col("mapped_name").isNotNull())
+    age = (F.unix_timestamp("extracted_at") - F.unix_timestamp("updated_at")).cast("long")
+    return m.groupBy(
+        local_date(to_local_time("extracted_at", zone)).alias("local_date"),
+        F.col("mapped_name").alias("exchange_name"),
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("updated_at").isNull()).alias("undated_rows"),
+        F.percentile_approx(age, 0.5, accuracy).alias("median_age_seconds"),
+        F.max(age).alias("max_age_seconds"),
+        F.count_if(F.col("updated_at").isNull() | (age > max_age_seconds)).alias("stale_rows"),
+    )

@@ -467,3 +467,8 @@ def best_quote_venues_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mep_settlement_spread_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per local date and bond, the next-day settlement premium over immediate settlement."""
     return R.mep_settlement_spread_by_day(_read(spark, tables_dir, "mep_quotes_raw"))
+
+
+def venue_quote_age_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date and mapped venue: rows, undated and stale quotes, median and maximum quote age."""
+    return R.venue_quote_age_by_day(_read(spark, tables_dir, "crypto_quotes_raw"), _lookup(spark, tables_dir))

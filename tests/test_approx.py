@@ -62,3 +62,29 @@ def test_gap_quantiles(spark):
         assert r["n"] == len(values)
         for q, c in ((0.05, "p05"), (0.5, "p50"), (0.95, "p95")):
             assert _rank_ok(values, r[c], q), (k, c)
+
+
+def test_venue_quote_age_by_day(spark):
+    folder = data_dir("odd")
+    got = {(r["local_date"], r["exchange_name"]): r for r in jobs.venue_quote_age_by_day(spark, folder).collect()}
+    from pesoflow.operators import reports as R
+
+    m = R.mapped_quotes(jobs._read(spark, folder, "crypto_quotes_raw"), jobs._lookup(spark, folder)).where(
+        F.col("mapped_name").isNotNull()
+    )
+    local = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit("America/Argentina/Buenos_Aires"), "extracted_at"))
+    age = F.unix_timestamp("extracted_at") - F.unix_timestamp("updated_at")
+    groups = m.groupBy(local.alias("d"), "mapped_name").agg(
+        F.count("*").alias("rows"), F.collect_list(age).alias("ages"), F.count_if(F.col("updated_at").isNull()).alias("u")
+    ).collect()
+    assert len(got) == len(groups)
+    for g in groups:
+        r = got[(g["d"], g["mapped_name"])]
+        ages = [float(a) for a in g["ages"]]
+        assert (r["rows"], r["undated_rows"]) == (g["rows"], g["u"])
+        assert r["stale_rows"] == g["u"] + sum(1 for a in ages if a > 1800)
+        if ages:
+            assert r["max_age_seconds"] == max(ages)
+            assert _rank_ok(ages, float(r["median_age_seconds"]), 0.5)
+        else:
+            assert r["median_age_seconds"] is None
