@@ -8,6 +8,7 @@ pieces repeat: each worker keeps their ids.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ _CUT = "\0"
 # Two white-space characters in a row (or a cut mark) can join in one token.
 _JOINED = re.compile(r"[^\S \n]|\0")
 _PAIRS = ("  ", "\n\n", " \n", "\n ")
+_TOGETHER = 100
 _STOP = re.compile(r"[,.](?<=[^\W_].)")
 
 
@@ -26,7 +28,7 @@ class ByteTokenizer:
     remembered: pieces kept with their ids before the memory starts anew.
     """
 
-    def __init__(self, file: str, special: bool = True, remembered: int = 800_000):
+    def __init__(self, file: str, special: bool = True, remembered: int = 600_000):
         with open(file, encoding="utf-8") as f:
             self.spec = f.read()
         self.special, self.remembered = special, remembered
@@ -37,6 +39,9 @@ class ByteTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = not self.special
+        vocabulary = self._tokenizer.get_vocab()
+        self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._line_break = self._tokenizer.encode("\n").ids[0]
         self._known: dict[str, bytes] = {}
         self._forget()
@@ -54,31 +59,51 @@ class ByteTokenizer:
         self._prepare()
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in one call, with a line break between them."""
-        new = sorted(pieces)
-        ids = self._encode("\n".join(new))
-        ends = [*np.flatnonzero(ids == self._line_break).tolist(), len(ids)]
-        begin = 0
-        for piece, end in zip(new, ends, strict=True):
-            self._known[piece] = ids[begin:end].tobytes()
-            begin = end + 1
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new pieces in one call; the bytes that each token stands for part them again."""
+        joined = [p if p[0] == " " else f"\n{p}" for p in new]
+        ids = self._encode("".join(joined))
+        ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(p.encode()) for p in joined])) + 1
+        data, begin = ids.tobytes(), 0
+        for piece, end in zip(new, ends.tolist(), strict=True):
+            self._known[piece] = data[4 * (begin + (piece[0] != " ")) : 4 * end]
+            begin = end
 
     def encode(self, text: str) -> bytes:
         """Ids of one text."""
-        if any(p in text for p in _PAIRS) or _JOINED.search(text):
-            return self._encode(text).tobytes()
-        pieces = _STOP.sub("\0\\g<0>", text).replace(" ", "\0 ").replace("\n", "\0\n\0").split(_CUT)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """Ids of each text; new pieces of several texts are encoded together."""
+        out: list[bytes] = []
+        for first in range(0, len(texts), _TOGETHER):
+            out += self._encode_some(texts[first : first + _TOGETHER])
+        return out
+
+    def _encode_some(self, texts: Sequence[str]) -> list[bytes]:
+        if len(self._known) > self.remembered:
+            self._forget()
         known = self._known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            if len(known) > self.remembered:
-                self._forget()
-            self._learn({p for p in pieces if p not in known})
-            return b"".join(map(known.__getitem__, pieces))
+        found, gaps = [], []
+        for text in texts:
+            plain = text.replace("\n", " ").isprintable() or not _JOINED.search(text)
+            if not plain or any(p in text for p in _PAIRS):
+                found.append([self._encode(text).tobytes()])
+                continue
+            pieces = _STOP.sub("\0\\g<0>", text).replace(" ", "\0 ").replace("\n", "\0\n\0").split(_CUT)
+            ids = list(map(known.get, pieces))
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                gaps.append((ids, at, pieces[at]))
+            found.append(ids)
+        if gaps:
+            self._learn(list(dict.fromkeys(piece for *_, piece in gaps)))
+            for ids, at, piece in gaps:
+                ids[at] = known[piece]
+        return [b"".join(ids) for ids in found]
 
     def _forget(self) -> None:
         self._known.clear()

@@ -77,7 +77,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 @F.arrow_udf("long")
 def _crc32(ids: pa.Array) -> pa.Array:
-    values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
     return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.int64())
 
 

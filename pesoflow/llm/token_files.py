@@ -118,9 +118,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         with files.open_output_stream(path, compression=None) as sink:
             writer = TokenFileWriter(sink)
             for batch in batches:
-                for doc_id, value in zip(batch.column(0), batch.column(1), strict=True):
-                    ids = tokenizer.encode(value.as_py() or "") + end
-                    writer.add(NO_ID if not doc_id.is_valid else doc_id.as_py(), ids)
+                texts = [value or "" for value in batch.column(1).to_pylist()]
+                for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode_all(texts), strict=True):
+                    ids += end
+                    writer.add(NO_ID if doc_id is None else doc_id, ids)
                     n_documents += 1
                     n_tokens += len(ids) // 4
             writer.close()
@@ -153,14 +154,14 @@ def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
                         [
                             pa.array([None if i == NO_ID else i for i in file.doc_ids[first : first + 500].tolist()], pa.int64()),
                             pa.array(start + ends[:-1], pa.int64()),
-                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens).astype("<i8"))),
+                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens).view("<i4"))),
                         ],
                         ["doc_id", "start", "token_ids"],
                     )
                     start += int(ends[-1])
 
     tasks = max(1, files.count())
-    return files.repartition(tasks).mapInArrow(read, "doc_id long, start long, token_ids array<long>")
+    return files.repartition(tasks).mapInArrow(read, "doc_id long, start long, token_ids array<int>")
 
 
 def token_file_folder(spark: SparkSession) -> str:
