@@ -19,7 +19,7 @@ import json
 from collections.abc import Sequence
 
 
-_ONE = (1,)
+_ONE = [1]
 
 
 class MergeAutomaton:
@@ -63,10 +63,18 @@ class MergeAutomaton:
                     self._final[bare] = token
                 if not ends:
                     self._inner[bare] = token
+        # Lengths that tokens can have, by the first four letters of what is left.
         lengths: dict[str, set[int]] = {}
-        for text in (*self._inner, *self._final):
-            lengths.setdefault(text[:2], set()).add(len(text))
-        self._lengths = {k: sorted(v | {1}, reverse=True) for k, v in lengths.items()}
+        texts = {*self._inner, *self._final}
+        for text in texts:
+            lengths.setdefault(text[:4], set()).add(len(text))
+        for start, found in lengths.items():
+            found.update(k for k in range(1, len(start)) if k == 1 or start[:k] in texts)
+        self._lengths = {k: sorted(v, reverse=True) for k, v in lengths.items()}
+
+    def _sizes(self, start: str) -> list[int]:
+        known = self._lengths
+        return known.get(start) or known.get(start[:3]) or known.get(start[:2]) or _ONE
 
     @classmethod
     def from_file(cls, path: str) -> MergeAutomaton:
@@ -104,11 +112,11 @@ class MergeAutomaton:
         size = len(word)
         if size == 0:
             return []
-        inner, final, lengths, target, rows = self._inner, self._final, self._lengths, self._target, self._rows
+        inner, final, sizes, target, rows = self._inner, self._final, self._sizes, self._target, self._rows
         if word in final:
             return [final[word]]
         path: list[int] = []
-        tries = [iter(lengths.get(word[:2], _ONE))]
+        tries = [iter(sizes(word[:4]))]
         at, state = [0], [0]
         dead = set()
         while tries:
@@ -130,7 +138,7 @@ class MergeAutomaton:
                         return path
                     at.append(end)
                     state.append(target[token])
-                    tries.append(iter(lengths.get(word[end : end + 2], _ONE)))
+                    tries.append(iter(sizes(word[end : end + 4])))
                     break
             else:
                 tries.pop()

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +20,15 @@ from tokenizers import Tokenizer
 
 from pesoflow.llm.merge_automaton import MergeAutomaton
 
-#: Words kept with their ids in each Python worker before the memory starts anew.
-REMEMBERED = 300_000
+#: Words kept with their ids in each Python worker; as many older ones stay while they are used.
+REMEMBERED = 150_000
+_TOGETHER = 100  # texts whose new chunks are encoded with one call
 
 # White space as Unicode defines it; str.split() would also split at \x1c to \x1f.
 _CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-class _Remembered(dict):
-    """A dict that computes missing values and starts anew when it is full."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = value
-        return value
-
-
 class WordTokenizer:
     """A tokenizer file whose pre-tokenizer splits words and drops white space.
 
@@ -60,15 +47,16 @@ class WordTokenizer:
         labels = {i: t for t, i in {**self.automaton.vocabulary, **self.special}.items()}
         self.labels = [labels.get(i, "") for i in range(max(labels) + 1)]
         self._prepare()
-        if self._encode_chunk("a b") != self._encode_chunk("a") + self._encode_chunk("b"):
+        if [place for _, place in self._split(self._normalize("a b"))] != [(0, 1), (2, 3)]:
             raise ValueError(f"{path}: its tokens hold white space")
 
     def _prepare(self) -> None:
         steps = Tokenizer.from_str(self.spec)
         self._normalize, self._split = steps.normalizer.normalize_str, steps.pre_tokenizer.pre_tokenize_str
         self._special = re.compile("|".join(f"({re.escape(s)})" for s in sorted(self.special, key=len, reverse=True)))
-        self._words = _Remembered(self._encode_word)
-        self._chunks = _Remembered(self._encode_chunk)
+        # Ids of chunks and of words; the second of each pair holds those used before.
+        self._chunks: tuple[dict, dict] = {}, {}
+        self._words: tuple[dict, dict] = {}, {}
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if not k.startswith("_")}
@@ -78,21 +66,69 @@ class WordTokenizer:
         self._prepare()
 
     def _encode_word(self, word: str) -> bytes:
-        return np.array(self.automaton.encode(word), "<i4").tobytes()
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(self._words[word] for word, _ in self._split(self._normalize(chunk)))
-
-    def _encode_plain(self, text: str) -> bytes:
-        chunks = _CHUNK.findall(text) if _SEPARATORS.search(text) else text.split()
-        return b"".join(map(self._chunks.__getitem__, chunks))
+        known, older = self._words
+        ids = known.get(word)
+        if ids is None:
+            ids = older.get(word)
+            if ids is None:
+                ids = np.array(self.automaton.encode(word), "<i4").tobytes()
+            known[word] = ids
+        return ids
+
+    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
+        """Split new chunks with one call, and encode their words."""
+        text = self._normalize(" ".join(chunks))
+        ends = accumulate((len(part) + 1 for part in text.split(" ")), initial=0)
+        next(ends)
+        found: list[list[bytes]] = []
+        end = 0
+        for word, (begin, _) in self._split(text):
+            while begin >= end:
+                end = next(ends)
+                found.append([])
+            found[-1].append(self._encode_word(word))
+        found += [[] for _ in ends]
+        return {chunk: b"".join(ids) for chunk, ids in zip(chunks, found, strict=True)}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers."""
-        if not any(s in text for s in self.special):
-            return self._encode_plain(text)
-        parts = self._special.split(text)
-        return b"".join(np.array([self.special[p]], "<i4").tobytes() if p in self.special else self._encode_plain(p) for p in parts if p)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """Ids of each text."""
+        out: list[bytes] = []
+        for first in range(0, len(texts), _TOGETHER):
+            out += self._encode_some(texts[first : first + _TOGETHER])
+        return out
+
+    def _encode_some(self, texts: Sequence[str]) -> list[bytes]:
+        for name in ("_chunks", "_words"):
+            if len(getattr(self, name)[0]) > REMEMBERED:
+                setattr(self, name, ({}, getattr(self, name)[0]))
+        known, older = self._chunks
+        found, gaps = [], []
+        for text in texts:
+            ids: list[bytes] = []
+            for part in self._special.split(text) if any(s in text for s in self.special) else (text,):
+                if part in self.special:
+                    ids.append(np.array([self.special[part]], "<i4").tobytes())
+                elif part:
+                    chunks = _CHUNK.findall(part) if _SEPARATORS.search(part) else part.split()
+                    first = len(ids)
+                    ids += map(known.get, chunks)
+                    at = first - 1
+                    for _ in range(ids[first:].count(None)):
+                        at = ids.index(None, at + 1)
+                        gaps.append((ids, at, chunks[at - first]))
+            found.append(ids)
+        if gaps:
+            missing = dict.fromkeys(chunk for *_, chunk in gaps)
+            new = [chunk for chunk in missing if chunk not in older]
+            known.update({chunk: older[chunk] for chunk in missing if chunk in older})
+            known.update(self._learn(new) if new else {})
+            for ids, at, chunk in gaps:
+                ids[at] = known[chunk]
+        return [b"".join(ids) for ids in found]
 
     def decode(self, ids: list[int]) -> str:
         """Labels of the arcs that the ids name, joined by spaces."""
@@ -111,7 +147,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = shared.value
         for batch in batches:
-            ids = [tokenizer.encode(t.as_py() or "") for t in batch]
+            ids = tokenizer.encode_all([t or "" for t in batch.to_pylist()])
             ends = np.cumsum([0, *map(len, ids)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
