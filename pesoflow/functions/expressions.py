@@ -57,8 +57,12 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def exact_avg(c: str | Column) -> Column:
-    """Mean with an exact decimal sum, returned as a double; the same on any partitioning."""
-    return exact_ratio(exact_sum(c), F.count(col(c)))
+    """Mean with an exact decimal sum, returned as a double; the same on any partitioning.
+
+    Where a value has no such decimal (NaN, infinite or from 1e26 on), it is the plain mean.
+    """
+    exact = F.count(col(c).try_cast("decimal(38,12)")) == F.count(col(c))
+    return F.when(exact, exact_ratio(exact_sum(c), F.count(col(c)))).otherwise(F.avg(col(c)))
 
 
 def exact_ratio(total: Column, n: Column) -> Column:

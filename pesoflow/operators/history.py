@@ -45,7 +45,7 @@ def timestamp_literal(value: dt.datetime | str | Column) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
+        value = value.isoformat(sep=" ")
     return F.lit(str(value)).cast("timestamp_ntz")
 
 

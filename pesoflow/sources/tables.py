@@ -27,6 +27,14 @@ def _jpath(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path without wildcards is an existing folder."""
+    if any(c in path for c in "*?[{"):
+        return False
+    p, fs = _jpath(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _jpath(spark, path)
     return bool(fs.exists(p))

@@ -8,18 +8,9 @@ from pesoflow import schemas
 
 T = dt.datetime
 
-# Display names of the venue lookup; each key is the name lowercased without spaces.
-SEED_NAMES = [
-    "ArgenBTC", "Buenbit", "Ripio", "Ripio Exchange", "Satoshitango", "Cryptomkt", "Decrypto", "Latamex",
-    "Letsbit", "Binance P2P", "Fiwind", "Lemon Cash", "Okex P2P", "Bit Monedero", "Paxful P2P", "Belo",
-    "Huobi P2P", "Tiendacrypto", "Bybit P2P", "Kucoin P2P", "Saldo", "Kripton Market", "Trubit P2P",
-    "Calypso", "Bitget P2P", "Pluscrypto", "Bybit", "Eluter", "Binance", "Paydece P2P", "El Dorado P2P",
-    "Trubit", "Bingx P2P", "Bitso Alpha", "Lemon Cash P2P", "Cocos Crypto",
-]
-
-
 def seed_lookup(spark):
-    rows = [(n.lower().replace(" ", ""), n) for n in SEED_NAMES]
+    """The venues that the cases quote."""
+    rows = [("buenbit", "Buenbit"), ("ripio", "Ripio"), ("binancep2p", "Binance P2P")]
     return spark.createDataFrame(rows, schemas.VENUE_ALIASES)
 
 

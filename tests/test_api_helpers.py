@@ -62,3 +62,12 @@ def test_lookup_validation(spark):
     with pytest.raises(runs.LookupRejected):
         runs.validate_lookup(bad)
     runs.validate_lookup(spark.createDataFrame([("a", "A")], schemas.VENUE_ALIASES))
+
+
+def test_timestamp_literal_keeps_fractions(spark):
+    from datetime import datetime
+
+    from pesoflow.operators.history import timestamp_literal
+
+    mark = datetime(2024, 5, 6, 7, 8, 9, 500_000)
+    assert spark.range(1).select(timestamp_literal(mark)).first()[0] == mark

@@ -19,31 +19,31 @@ from pesoflow.sources.tables import Warehouse, read_table
 T = dt.datetime
 EXT = T(2024, 9, 14, 19, 0, 0)
 
-USDT = {"binance": {"ask": 1000.5, "totalAsk": 2000.5, "bid": 995.3, "totalBid": 1995.3, "time": 1633024800}}
+USDT = {"fiwind": {"ask": 871.25, "totalAsk": 884.5, "bid": 866.75, "totalBid": 853.5, "time": 1711978205}}
 
 USD = {
-    "mayorista": {"price": 960.5, "timestamp": 1726340000, "variation": 0.1},
-    "oficial": {"price": 985.0, "timestamp": 1726340000, "variation": 0.2},
-    "ahorro": {"ask": 1568.8, "bid": 940.5, "timestamp": 1726340062, "variation": 0.3},
-    "tarjeta": {"price": 1568.8, "timestamp": 1726340062, "variation": 0.1},
-    "blue": {"ask": 1265, "bid": 1235, "timestamp": 1726340047},
-    "cripto": {"usdt": {"ask": 1300.0, "bid": 1290.0, "timestamp": 1726340000}},
-    "ccl": {"al30": {"ci": {"price": 1250.0, "timestamp": 1726255803, "variation": 0.5}}},
+    "mayorista": {"price": 858.0, "timestamp": 1711990600, "variation": 0.1},
+    "oficial": {"price": 878.5, "timestamp": 1711990600, "variation": 0.2},
+    "ahorro": {"ask": 1401.6, "bid": 838.25, "timestamp": 1711990921, "variation": 0.3},
+    "tarjeta": {"price": 1401.6, "timestamp": 1711990921, "variation": 0.1},
+    "blue": {"ask": 1015, "bid": 985, "timestamp": 1711990688},
+    "cripto": {"usdt": {"ask": 1300.0, "bid": 1290.0, "timestamp": 1711990600}},
+    "ccl": {"al30": {"ci": {"price": 1250.0, "timestamp": 1711912347, "variation": 0.5}}},
     "mep": {
         "al30": {
-            "ci": {"price": 1219.59, "timestamp": 1726255803, "variation": 0.1},
-            "24hs": {"price": 1226.69, "timestamp": 1726257379, "variation": 0.1},
+            "ci": {"price": 1003.42, "timestamp": 1711912347, "variation": 0.1},
+            "24hs": {"price": 1006.9, "timestamp": 1711915871, "variation": 0.1},
         },
         "gd30": {
-            "ci": {"price": 1220.77, "timestamp": 1726255809, "variation": 0.2},
-            "24hs": {"price": 1223.37, "timestamp": 1726257379, "variation": 0.2},
+            "ci": {"price": 1001.08, "timestamp": 1711912399, "variation": 0.2},
+            "24hs": {"price": 1004.63, "timestamp": 1711915871, "variation": 0.2},
         },
-        "bpo27": {"ci": {"price": 1300.0, "timestamp": 1726255803}},
-        "letras": {"name": "S31O4", "ci": {"price": 1210.0, "timestamp": 1726255803}},
+        "bpo27": {"ci": {"price": 1300.0, "timestamp": 1711912347}},
+        "letras": {"name": "S31O4", "ci": {"price": 1210.0, "timestamp": 1711912347}},
     },
 }
 
-BCRA = {"status": 200, "results": [{"idVariable": 1, "cdSerie": "serie1", "descripcion": "USD Official", "fecha": "2021-09-30", "valor": 95.0}]}
+BCRA = {"status": 200, "results": [{"idVariable": 5, "cdSerie": "7.2.1", "descripcion": "Wholesale rate", "fecha": "2024-03-27", "valor": 858.25}]}
 
 
 def snaps(spark, rows):
@@ -61,9 +61,9 @@ def test_crypto_payload(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r["exchange_name"], r["ask_price"], r["total_ask_price"], r["bid_price"], r["total_bid_price"]) == (
-        "binance", 1000.5, 2000.5, 995.3, 1995.3,
+        "fiwind", 871.25, 884.5, 866.75, 853.5,
     )
-    assert r["updated_at"] == T(2021, 9, 30, 18, 0, 0)
+    assert r["updated_at"] == T(2024, 4, 1, 13, 30, 5)
 
 
 def test_repeated_key_last_wins(spark):
@@ -78,22 +78,22 @@ def test_mep_and_other_payload(spark):
     mep = [(r["mep_name"], r["total_bid_price"], r["updated_at"]) for r in P.flatten_mep(s).collect()]
     assert sorted(mep) == sorted(
         [
-            ("mep al30 ci", 1219.59, T(2024, 9, 13, 19, 30, 3)),
-            ("mep gd30 ci", 1220.77, T(2024, 9, 13, 19, 30, 9)),
-            ("mep al30 24 hs", 1226.69, T(2024, 9, 13, 19, 56, 19)),
-            ("mep gd30 24 hs", 1223.37, T(2024, 9, 13, 19, 56, 19)),
+            ("mep al30 ci", 1003.42, T(2024, 3, 31, 19, 12, 27)),
+            ("mep gd30 ci", 1001.08, T(2024, 3, 31, 19, 13, 19)),
+            ("mep al30 24 hs", 1006.9, T(2024, 3, 31, 20, 11, 11)),
+            ("mep gd30 24 hs", 1004.63, T(2024, 3, 31, 20, 11, 11)),
         ]
     )
     other = {r["exchange_name"]: r for r in P.flatten_other(s).collect()}
     assert set(other) == {"ahorro", "tarjeta", "blue"}
-    assert (other["ahorro"]["total_ask_price"], other["ahorro"]["total_bid_price"]) == (1568.8, 940.5)
-    assert (other["tarjeta"]["total_ask_price"], other["tarjeta"]["total_bid_price"]) == (1568.8, 1568.8)
-    assert (other["blue"]["total_ask_price"], other["blue"]["total_bid_price"]) == (1265.0, 1235.0)
-    assert other["blue"]["updated_at"] == T(2024, 9, 14, 18, 54, 7)
+    assert (other["ahorro"]["total_ask_price"], other["ahorro"]["total_bid_price"]) == (1401.6, 838.25)
+    assert (other["tarjeta"]["total_ask_price"], other["tarjeta"]["total_bid_price"]) == (1401.6, 1401.6)
+    assert (other["blue"]["total_ask_price"], other["blue"]["total_bid_price"]) == (1015.0, 985.0)
+    assert other["blue"]["updated_at"] == T(2024, 4, 1, 16, 58, 8)
 
 
 def test_tarjeta_without_price_is_zero(spark):
-    doc = dict(USD, tarjeta={"timestamp": 1726340062})
+    doc = dict(USD, tarjeta={"timestamp": 1711990921})
     s = P.read_payloads(snaps(spark, [(1, "usd", json.dumps(doc))]), "usd")
     t = [r for r in P.flatten_other(s).collect() if r["exchange_name"] == "tarjeta"][0]
     assert (t["total_ask_price"], t["total_bid_price"]) == (0.0, 0.0)
@@ -105,9 +105,9 @@ def test_indicator_payload(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r["element_index"], r["indicator_id"], r["cd_serie"], r["indicator_description"], r["total_bid_price"]) == (
-        0, 1, "serie1", "USD Official", 95.0,
+        0, 5, "7.2.1", "Wholesale rate", 858.25,
     )
-    assert r["updated_at"] == T(2021, 9, 30)
+    assert r["updated_at"] == T(2024, 3, 27)
 
 
 def test_unknown_api_name_is_refused():
@@ -116,12 +116,12 @@ def test_unknown_api_name_is_refused():
 
 
 def test_acceptance_classes(spark):
-    bare_blue = dict(USD, blue=1235)
+    bare_blue = dict(USD, blue=985)
     no_gd30 = json.loads(json.dumps(USD))
     del no_gd30["mep"]["gd30"]
     rows = [
         (1, "usdt", json.dumps(USDT)),
-        (2, "usdt", '{"binance": {"ask": 1'),  # truncated
+        (2, "usdt", '{"fiwind": {"ask": 1'),  # truncated
         (3, "usdt", '{"error": "rate limit", "status": 429}'),
         (4, "USDT", json.dumps(USDT)),
         (5, "usd", json.dumps(USD)),
