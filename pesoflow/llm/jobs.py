@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from pesoflow.llm.benchmark_overlap import benchmark_passages
 from pesoflow.llm.chat_format import format_turns, read_conversations
@@ -75,7 +76,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _crc32(ids: pa.Array) -> pa.Array:
     values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
     return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.int64())
