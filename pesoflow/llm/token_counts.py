@@ -45,8 +45,8 @@ class CountTree:
         parts = _segments(text)
         leaves = 1 << (len(parts) - 1).bit_length()
         tree = cls([0] * (2 * leaves), [0] * (2 * leaves))
-        for k, part in enumerate(parts):
-            tree.characters[leaves + k], tree.tokens[leaves + k] = len(part), len(tokenizer.encode(part)) // 4
+        for k, (part, ids) in enumerate(zip(parts, tokenizer.encode_all(parts), strict=True)):
+            tree.characters[leaves + k], tree.tokens[leaves + k] = len(part), len(ids) // 4
         for k in range(leaves - 1, 0, -1):
             tree._sum(k)
         return tree
