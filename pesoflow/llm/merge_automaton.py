@@ -19,7 +19,8 @@ import json
 from collections.abc import Sequence
 
 
-_ONE = [1]
+_ONE = (1,)
+_NOTED = 1_000_000  # answers about arcs that an automaton remembers
 
 
 class MergeAutomaton:
@@ -37,7 +38,6 @@ class MergeAutomaton:
         self._left = [-1] * size  # its left part
         self._target = [0] * size  # state that all arcs with this label lead to
         self._parent, self._lacks, self._split = [-1], [-1], [-1]
-        self._rows: list[dict[int, bool]] = []
         made = set()
         for rank, (left, right) in enumerate(merges):
             whole = left + right
@@ -52,7 +52,9 @@ class MergeAutomaton:
             self._lacks.append(v)
             self._split.append(rank)
             self._born[w], self._left[w] = rank, u
-        self._rows: list[dict[int, bool]] = [{} for _ in self._parent]
+        # Whether a state has an arc, by both numbers in one: few objects, so that Python's
+        # garbage collector has little to visit.
+        self._arcs: dict[int, bool] = {}
         self._inner: dict[str, int] = {}  # tokens that end within a word, by their text
         self._final: dict[str, int] = {}  # tokens that end a word
         for text, token in vocabulary.items():
@@ -70,9 +72,9 @@ class MergeAutomaton:
             lengths.setdefault(text[:4], set()).add(len(text))
         for start, found in lengths.items():
             found.update(k for k in range(1, len(start)) if k == 1 or start[:k] in texts)
-        self._lengths = {k: sorted(v, reverse=True) for k, v in lengths.items()}
+        self._lengths = {k: tuple(sorted(v, reverse=True)) for k, v in lengths.items()}
 
-    def _sizes(self, start: str) -> list[int]:
+    def _sizes(self, start: str) -> tuple[int, ...]:
         known = self._lengths
         return known.get(start) or known.get(start[:3]) or known.get(start[:2]) or _ONE
 
@@ -112,7 +114,9 @@ class MergeAutomaton:
         size = len(word)
         if size == 0:
             return []
-        inner, final, sizes, target, rows = self._inner, self._final, self._sizes, self._target, self._rows
+        inner, final, sizes, target, arcs = self._inner, self._final, self._sizes, self._target, self._arcs
+        if len(arcs) > _NOTED:
+            arcs.clear()
         if word in final:
             return [final[word]]
         path: list[int] = []
@@ -121,7 +125,7 @@ class MergeAutomaton:
         dead = set()
         while tries:
             begin = at[-1]
-            row = rows[state[-1]]
+            row = state[-1] << 32
             for length in tries[-1]:
                 end = begin + length
                 if end > size:
@@ -129,9 +133,9 @@ class MergeAutomaton:
                 token = (final if end == size else inner).get(word[begin:end])
                 if token is None or (end, token) in dead:
                     continue
-                allowed = row.get(token)
+                allowed = arcs.get(row | token)
                 if allowed is None:
-                    allowed = row[token] = self._has_arc(state[-1], token)
+                    allowed = arcs[row | token] = self._has_arc(state[-1], token)
                 if allowed:
                     path.append(token)
                     if end == size:

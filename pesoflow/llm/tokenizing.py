@@ -7,6 +7,7 @@ shuffle, so a lost executor only repeats its own batches.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -54,6 +56,7 @@ class WordTokenizer:
         steps = Tokenizer.from_str(self.spec)
         self._normalize, self._split = steps.normalizer.normalize_str, steps.pre_tokenizer.pre_tokenize_str
         self._special = re.compile("|".join(f"({re.escape(s)})" for s in sorted(self.special, key=len, reverse=True)))
+        self._labels = pa.array(self.labels, pa.string())
         # Ids of chunks and of words; the second of each pair holds those used before.
         self._chunks: tuple[dict, dict] = {}, {}
         self._words: tuple[dict, dict] = {}, {}
@@ -64,6 +67,8 @@ class WordTokenizer:
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self._prepare()
+        # What a worker has loaded by now stays: the garbage collector needn't visit it again.
+        gc.freeze()
 
     def _encode_word(self, word: str) -> bytes:
         known, older = self._words
@@ -130,9 +135,9 @@ class WordTokenizer:
                 ids[at] = known[chunk]
         return [b"".join(ids) for ids in found]
 
-    def decode(self, ids: list[int]) -> str:
-        """Labels of the arcs that the ids name, joined by spaces."""
-        return " ".join(map(self.labels.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Labels of the arcs that each list of ids names, joined by spaces."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self._labels.take(ids.values)), " ")
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -162,6 +167,6 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", int
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = shared.value
         for batch in batches:
-            yield pa.array([tokenizer.decode(x.values.to_pylist()) if x.is_valid else "" for x in batch], pa.string())
+            yield tokenizer.decode(batch).fill_null("")
 
     return docs.withColumn(into, decode(docs[ids]))

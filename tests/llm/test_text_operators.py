@@ -63,7 +63,7 @@ def test_encoding_equals_the_tokenizer_file():
     for text, ids in zip(texts, ours.encode_all(texts), strict=True):
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<i4").tolist() == expected
-        assert ours.decode(expected) == library.decode(expected, skip_special_tokens=False)
+        assert ours.decode(pa.array([expected], pa.list_(pa.int32())))[0].as_py() == library.decode(expected, skip_special_tokens=False)
 
 
 def test_byte_tokens_equal_the_library():
