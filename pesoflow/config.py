@@ -89,9 +89,3 @@ class MetricsConfig:
 
 # Freshness target of the staged sources, in minutes.
 RECENCY_MINUTES = 30
-
-# Largest per-key aggregate that is broadcast back onto its rows; larger ones are shuffle-joined.
-BROADCAST_ROW_LIMIT = 200_000
-
-# Largest lookup table that is broadcast.
-SMALL_TABLE_ROW_LIMIT = 100_000

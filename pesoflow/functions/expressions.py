@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +19,9 @@ def col(c: str | Column) -> Column:
 
 
 def from_epoch(seconds: str | Column) -> Column:
-    """Epoch seconds to a naive UTC timestamp, independent of the session zone."""
-    return F.timestamp_add("SECOND", col(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Epoch seconds, whole or fractional, to a naive UTC timestamp, independent of the session zone."""
+    micros = F.round(col(seconds) * 1_000_000).try_cast("long")
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def parse_timestamp(text: str | Column) -> Column:
@@ -25,9 +29,32 @@ def parse_timestamp(text: str | Column) -> Column:
     return col(text).try_cast("timestamp_ntz")
 
 
+_HORIZON = dt.datetime(2100, 1, 1)
+
+
+@lru_cache
+def _steady_offset(zone: str) -> tuple[dt.datetime, int]:
+    """The UTC midnight from which a zone keeps one offset until the horizon, and its seconds."""
+    rules = ZoneInfo(zone)
+    offset = lambda day: day.replace(tzinfo=dt.UTC).astimezone(rules).utcoffset()
+    since, last = _HORIZON, offset(_HORIZON)
+    while since.year > 1900 and offset(since - dt.timedelta(days=1)) == last:
+        since -= dt.timedelta(days=1)
+    return since, int(last.total_seconds())
+
+
 def to_local_time(ts: str | Column, zone: str = LOCAL_ZONE) -> Column:
-    """Naive UTC timestamp to the wall-clock time of `zone` (daylight saving included)."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), col(ts))
+    """Naive UTC timestamp to the wall-clock time of `zone` (daylight saving included).
+
+    From the last change of the zone's offset on, adding that offset gives the same time
+    much faster than a lookup of the zone's rules for each row.
+    """
+    since, offset = _steady_offset(zone)
+    naive = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    steady = (col(ts) >= naive(since)) & (col(ts) < naive(_HORIZON))
+    return F.when(steady, F.timestamp_add("SECOND", F.lit(offset), col(ts))).otherwise(
+        F.convert_timezone(F.lit("UTC"), F.lit(zone), col(ts))
+    )
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -50,18 +77,23 @@ def price_fallback(side: str | Column, price: str | Column) -> Column:
     return F.coalesce(col(side), col(price), F.lit(0.0))
 
 
+def as_decimal(c: str | Column) -> Column:
+    """A price as a decimal; NULL where it has none (NaN, infinite or from 1e26 on)."""
+    return col(c).try_cast("decimal(38,12)")
+
+
 def exact_sum(c: str | Column) -> Column:
     """Sum computed in decimal arithmetic, which is exact and so independent of the order
     in which partitions are added (a double sum can differ in its last bits)."""
-    return F.sum(col(c).try_cast("decimal(38,12)"))
+    return F.sum(as_decimal(c))
 
 
 def exact_avg(c: str | Column) -> Column:
     """Mean with an exact decimal sum, returned as a double; the same on any partitioning.
 
-    Where a value has no such decimal (NaN, infinite or from 1e26 on), it is the plain mean.
+    Where a value has no such decimal, it is the plain mean.
     """
-    exact = F.count(col(c).try_cast("decimal(38,12)")) == F.count(col(c))
+    exact = F.count(as_decimal(c)) == F.count(col(c))
     return F.when(exact, exact_ratio(exact_sum(c), F.count(col(c)))).otherwise(F.avg(col(c)))
 
 

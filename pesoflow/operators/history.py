@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from pesoflow import config as C
 from pesoflow.functions.expressions import (
     TOKEN_COLUMNS,
+    as_decimal,
     exact_avg,
     exact_ratio,
     exact_sum,
@@ -166,16 +167,17 @@ def run_visible_average(zone: str):
         parts = keyed.groupBy(u, ld).agg(
             F.count(F.lit(1)).alias("__n"),
             *[exact_sum(zero_fill(src)).alias(f"__s_{name}") for name, src in columns.items()],
+            *[F.sum(zero_fill(src)).alias(f"__d_{name}") for name, src in columns.items()],
+            *[F.count_if(as_decimal(zero_fill(src)).isNull()).alias(f"__o_{name}") for name, src in columns.items()],
         )
         w = Window.partitionBy(u).orderBy(ld).rowsBetween(Window.unboundedPreceding, 0)
-        visible = parts.select(
-            u,
-            ld,
-            *[
-                exact_ratio(F.sum(f"__s_{name}").over(w), F.sum("__n").over(w)).alias(name)
-                for name in columns
-            ],
-        )
+        n = F.sum("__n").over(w)
+
+        def mean(name: str) -> Column:
+            exact = exact_ratio(F.sum(f"__s_{name}").over(w), n)
+            return F.when(F.sum(f"__o_{name}").over(w) == 0, exact).otherwise(F.sum(f"__d_{name}").over(w) / n)
+
+        visible = parts.select(u, ld, *[mean(name).alias(name) for name in columns])
         return join_per_key(keyed, visible, [u, ld]).drop(u, ld)
 
     return averager

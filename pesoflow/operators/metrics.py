@@ -153,7 +153,7 @@ def lag_in_order(
     )
     wb = Window.partitionBy(*partition_cols).orderBy(b)
     prev = last.select(*partition_cols, b, F.lag("__last").over(wb).alias("__prev"))
-    joined = join_per_key(inner, prev, [*partition_cols, b])
+    joined = join_per_key(inner, prev, [*partition_cols, b], calendar_keys=False)
     first = F.col("__rn") == 1
     return joined.withColumns(
         {

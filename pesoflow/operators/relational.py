@@ -1,4 +1,4 @@
-"""Generic relational helpers: checked broadcast, per-key aggregates joined back, lookups, unions."""
+"""Generic relational helpers: per-key aggregates joined back, lookups, unions."""
 
 from __future__ import annotations
 
@@ -7,49 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pesoflow.config import BROADCAST_ROW_LIMIT, NULL_DISPLAY_NAMES, SMALL_TABLE_ROW_LIMIT
-from pesoflow.sources.tables import ensure_checkpoint_dir
+from pesoflow.config import NULL_DISPLAY_NAMES
 
 
-def materialize_small(stats: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute a small side once and hint its broadcast, behind a proven size bound.
-
-    At most `limit` + 1 rows are fetched. When the side fits, its rows become a local
-    relation that is broadcast (what a broadcast join does with its build side
-    anyway), with the lineage cut. A larger side is stored in the reliable checkpoint
-    folder and returned unhinted, so the join becomes a shuffle join that adaptive
-    execution can split when keys are skewed.
-    """
-    spark = stats.sparkSession
-    rows = stats.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        return F.broadcast(spark.createDataFrame(rows, stats.schema))
-    ensure_checkpoint_dir(spark)
-    return stats.checkpoint(eager=True)
-
-
-def broadcast_checked(small: DataFrame, limit: int = SMALL_TABLE_ROW_LIMIT) -> DataFrame:
-    """A lookup-sized side, broadcast when proven small (see `materialize_small`)."""
-    return materialize_small(small, limit)
-
-
-def join_per_key(
-    df: DataFrame, stats: DataFrame, keys: Sequence[str], limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def join_per_key(df: DataFrame, stats: DataFrame, keys: Sequence[str], calendar_keys: bool = True) -> DataFrame:
     """Left-join a per-key aggregate back onto its rows, NULL keys matching NULL keys.
 
     This replaces a whole-partition window such as ``avg(x) over (partition by day)``:
     the aggregate is computed with map-side partial aggregation (tiny shuffle), and
-    each row meets its group's values through a broadcast hash join, so no task ever
-    holds a whole day or run.
+    each row meets its group's values through a join, so no task ever holds a whole day
+    or run. Keys that are days or run times (`calendar_keys`) number a few thousand in
+    decades of data, so that side is broadcast; for others Spark decides by its size.
     """
-    renamed = stats.select(
+    side = stats.select(
         *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
         *[F.col(c) for c in stats.columns if c not in keys],
     )
-    side = materialize_small(renamed, limit)
     cond = [df[k].eqNullSafe(side[f"__key_{i}"]) for i, k in enumerate(keys)]
-    joined = df.join(side, cond, "left")
+    joined = df.join(F.broadcast(side) if calendar_keys else side, cond, "left")
     return joined.drop(*[f"__key_{i}" for i in range(len(keys))])
 
 
@@ -79,9 +54,7 @@ def map_values(
     or becomes NULL with `unmatched_to_null`.
     """
     out = out or column
-    side = broadcast_checked(
-        lookup.select(F.col(key).alias("__lk_key"), F.col(value).alias("__lk_value"))
-    )
+    side = lookup.select(F.col(key).alias("__lk_key"), F.col(value).alias("__lk_value"))
     joined = df.join(side, lookup_match(df[column], side["__lk_key"]), "left")
     matched = F.col("__lk_key").isNotNull()
     target = F.when(

@@ -17,7 +17,6 @@ from pesoflow.functions.expressions import local_date, safe_ratio, to_local_time
 from pesoflow.operators.history import benchmark_aggregates
 from pesoflow.operators.metrics import exclude_official
 from pesoflow.operators.relational import (
-    broadcast_checked,
     join_per_key,
     lookup_match,
     map_values,
@@ -46,7 +45,7 @@ def unmapped_venue_names(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         F.min("extracted_at").alias("first_extracted_at"),
         F.max("extracted_at").alias("last_extracted_at"),
     )
-    keys = broadcast_checked(lookup.select(F.col("exchange_name_original").alias("__k")))
+    keys = lookup.select(F.col("exchange_name_original").alias("__k"))
     return names.join(keys, lookup_match(names["exchange_name"], keys["__k"]), "left_anti")
 
 

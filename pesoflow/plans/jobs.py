@@ -413,11 +413,15 @@ def quality_report(spark: SparkSession, tables_dir: str, now: dt.datetime | None
 # ---- snapshots -------------------------------------------------------------------------
 
 
+def decode_column_json_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the polls that were handed over as column-oriented JSON frames into typed rows."""
+    return P.decode_frames(_read(spark, tables_dir, "column_frames"))
+
+
 def _ingest_job(spark: SparkSession, tables_dir: str, source: str, columns: list[str]) -> DataFrame:
     wh = Warehouse.fresh(spark, f"ingest_{source}")
     snaps = _read(spark, tables_dir, "snapshots")
-    api = P.FLATTENERS[source][0]
-    runs.quarantine(snaps, wh, (api,))
+    runs.quarantine(snaps, wh, (source,))
     runs.ingest_source(snaps, source, wh)
     return runs.read_ingested(spark, wh, source).select(*columns)
 

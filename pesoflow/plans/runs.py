@@ -126,16 +126,20 @@ QUARANTINE_SCHEMA = schemas.struct(
 )
 
 
-def quarantine(snapshots: DataFrame, warehouse: Warehouse, apis: tuple[str, ...] | None = None) -> None:
-    """Append rejected snapshots with their reason, each id once."""
+def quarantine(snapshots: DataFrame, warehouse: Warehouse, sources=tuple(RAW_TABLES)) -> None:
+    """Append the snapshots that the rules of `sources` reject, each API name and id once.
+
+    Snapshots of an unknown API belong to no source, so every run quarantines them.
+    """
     spark = snapshots.sparkSession
-    rejected = P.rejected_snapshots(snapshots)
-    if apis is not None:
-        rejected = rejected.where(F.col("api_name").isin(*apis))
+    others = [api for api in C.KNOWN_APIS if api not in {P.FLATTENERS[s][0] for s in sources}]
+    mine = snapshots.where(~F.coalesce(F.col("api_name").isin(*others), F.lit(False))) if others else snapshots
+    rejected = P.rejected_snapshots(mine, sources)
     target = warehouse.path("quarantine")
     if warehouse.exists(spark, "quarantine"):
-        done = read_table(spark, target, QUARANTINE_SCHEMA).select("snapshot_id")
-        rejected = rejected.join(done, "snapshot_id", "left_anti")
+        done = read_table(spark, target, QUARANTINE_SCHEMA).select("api_name", "snapshot_id")
+        same = rejected["api_name"].eqNullSafe(done["api_name"]) & (rejected["snapshot_id"] == done["snapshot_id"])
+        rejected = rejected.join(done, same, "left_anti")
     append_table(rejected, target)
 
 
@@ -147,7 +151,7 @@ def ingest(snapshots: DataFrame, warehouse: Warehouse, sources=tuple(RAW_TABLES)
     executor storage between the two writes (recomputed from lineage if lost).
     """
     apis = tuple(sorted({P.FLATTENERS[s][0] for s in sources}))
-    quarantine(snapshots, warehouse, apis)
+    quarantine(snapshots, warehouse, sources)
     for api in apis:
         mine = [s for s in sources if P.FLATTENERS[s][0] == api]
         payloads = P.read_payloads(snapshots, api)

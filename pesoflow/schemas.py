@@ -49,6 +49,8 @@ SNAPSHOTS = struct(
     ("snapshot_id", L), ("api_name", S), ("payload", S), ("extracted_at", TS), ("landed_at", TS)
 )
 
+COLUMN_FRAMES = struct(("frame_id", L), ("target_table", S), ("frame", S))
+
 STAGED = struct(
     ("exchange_name", S),
     ("indicator_description", S),
@@ -116,11 +118,11 @@ MART_COLUMNS = [
 
 # Payload schemas: only the fields the flatteners need are declared.
 CRYPTO_QUOTE = struct(
-    ("ask", D), ("totalAsk", D), ("bid", D), ("totalBid", D), ("time", L)
+    ("ask", D), ("totalAsk", D), ("bid", D), ("totalBid", D), ("time", D)
 )
 CRYPTO_PAYLOAD = T.MapType(S, CRYPTO_QUOTE, True)
 
-DOLLAR_QUOTE = struct(("price", D), ("ask", D), ("bid", D), ("timestamp", L))
+DOLLAR_QUOTE = struct(("price", D), ("ask", D), ("bid", D), ("timestamp", D))
 BOND = T.StructType(
     [T.StructField("ci", DOLLAR_QUOTE, True), T.StructField("24hs", DOLLAR_QUOTE, True)]
 )
@@ -128,7 +130,7 @@ MEP_PAYLOAD = struct(("mep", struct(("al30", BOND), ("gd30", BOND))))
 OTHER_PAYLOAD = struct(("ahorro", DOLLAR_QUOTE), ("tarjeta", DOLLAR_QUOTE), ("blue", DOLLAR_QUOTE))
 
 INDICATOR_ELEMENT = struct(
-    ("idVariable", L), ("cdSerie", S), ("descripcion", S), ("valor", D), ("fecha", S)
+    ("idVariable", D), ("cdSerie", S), ("descripcion", S), ("valor", D), ("fecha", S)
 )
 INDICATOR_PAYLOAD = struct(("results", T.ArrayType(INDICATOR_ELEMENT, True)))
 
@@ -139,5 +141,6 @@ TABLE_SCHEMAS = {
     "other_quotes_raw": OTHER_RAW,
     "indicators_raw": INDICATORS_RAW,
     "snapshots": SNAPSHOTS,
+    "column_frames": COLUMN_FRAMES,
     "quote_history": HISTORY,
 }

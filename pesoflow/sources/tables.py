@@ -74,6 +74,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(target)
 
 
+def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all finished versions of a table, such as those that each run added."""
+    versions = _versions(spark, path)
+    return spark.read.schema(schema).parquet(*versions) if versions else spark.createDataFrame([], schema)
+
+
 def _new_version_path(path: str) -> str:
     return f"{path.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
@@ -132,13 +138,6 @@ def shared_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the context a reliable checkpoint folder in the shared root when none is set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(spark)}/_checkpoints")
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Where a job publishes its tables: one folder per table under `root`."""

@@ -7,8 +7,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pesoflow import schemas
+from pesoflow.functions.expressions import to_local_time
 from pesoflow.operators import quality as Q
 from pesoflow.operators import relational as Rel
 from pesoflow.operators import staging as S
@@ -71,3 +73,12 @@ def test_timestamp_literal_keeps_fractions(spark):
 
     mark = datetime(2024, 5, 6, 7, 8, 9, 500_000)
     assert spark.range(1).select(timestamp_literal(mark)).first()[0] == mark
+
+
+def test_local_time_on_both_sides_of_each_change(spark):
+    """The fast path gives the same time as the zone's rules, daylight saving included."""
+    hours = spark.sql("""select explode(sequence(timestamp_ntz'1988-01-01', timestamp_ntz'2030-01-01', interval 13 hours)) as t
+                         union all select timestamp_ntz'2150-07-01' union all select null""")
+    for zone in ("America/Argentina/Buenos_Aires", "America/New_York", "Asia/Tokyo"):
+        slow = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("t"))
+        assert hours.where(~to_local_time("t", zone).eqNullSafe(slow)).count() == 0

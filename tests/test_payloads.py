@@ -175,6 +175,40 @@ def test_decode_column_frames(spark):
     assert got == [(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "a"), (2, 2, None)]
 
 
+def test_frames_keep_rows_that_a_column_lacks(spark):
+    """Made-up frames: labels and whole columns are missing, a text is cut off."""
+    schema = schemas.struct(("a", schemas.L), ("b", schemas.S), ("t", schemas.TS))
+    frames = [
+        '{"a":{"3":1},"b":{"3":"x","7":"y"},"t":{"7":"NaT","9":"2024-03-01 14:05:09"}}',
+        '{"b":["p","q"],"a":[2.0]}',
+        '{"a":{},"b":{}}',
+        '{"a":{"0":1},"b":{"0":"cut',
+    ]
+    df = spark.createDataFrame(list(enumerate(frames)), "id long, frame string")
+    got = {(r["id"], r["a"], r["b"], str(r["t"])) for r in P.decode_column_json(df, "frame", schema).collect()}
+    assert got == {
+        (0, 1, "x", "None"), (0, None, "y", "None"), (0, None, None, "2024-03-01 14:05:09"),
+        (1, 2, "p", "None"), (1, None, "q", "None"),
+    }
+
+
+def test_one_judgement_for_report_and_quarantine(spark):
+    """Made-up deliveries: trailing text, an id of two APIs, a damaged redelivery, a fractional time."""
+    good = '{"v":{"ask":1,"time":1633024800.5}}'
+    day = dt.datetime(2021, 10, 1)
+    rows = [
+        (1, "usdt", good), (1, "usdt", good[:-3]), (2, "usdt", good + " rest"), (2, "usd", "{}"), (3, "coin", good),
+        (4, "usdt", '{"v":{}}], [{}'),
+    ]
+    s = spark.createDataFrame([(i, a, p, day, day + dt.timedelta(hours=k)) for k, (i, a, p) in enumerate(rows)], schemas.SNAPSHOTS)
+    rejected = {(r["api_name"], r["snapshot_id"], r["reason"]) for r in P.rejected_snapshots(s).collect()}
+    assert rejected == {("usdt", 2, "malformed"), ("usd", 2, "missing_fields"), ("coin", 3, "unknown_api"), ("usdt", 4, "malformed")}
+    counts = {r["api_name"]: (r["accepted"], r["malformed"], r["duplicates"]) for r in P.ingest_status(s).collect()}
+    assert counts == {"usdt": (1, 2, 1), "usd": (0, 0, 0), "coin": (0, 0, 0)}
+    (quote,) = P.flatten_crypto(P.read_payloads(s, "usdt")).collect()
+    assert quote["updated_at"] == dt.datetime(2021, 9, 30, 18, 0, 0, 500_000)
+
+
 def test_key_drift_and_redelivery(spark):
     s = snaps(
         spark,
