@@ -373,13 +373,49 @@ def check_recency(spark: SparkSession, tables_dir: str, now: dt.datetime | None
 
 
 RAW_NOT_NULL = {
-    "crypto_quotes_raw": ["exchange_name", "extracted_at"],
-    "mep_quotes_raw": ["mep_name", "extracted_at"],
-    "other_quotes_raw": ["exchange_name", "extracted_at"],
-    "indicators_raw": ["indicator_id", "extracted_at"],
+    "crypto_quotes_raw": schemas.CRYPTO_RAW.fieldNames(),
+    "mep_quotes_raw": ["mep_name", "updated_at", "extracted_at"],
+    "other_quotes_raw": schemas.OTHER_RAW.fieldNames(),
+    "indicators_raw": schemas.INDICATORS_RAW.fieldNames(),
+}
+# Per staged model, the columns whose NULLs are errors and those whose NULLs are warnings.
+STAGED_NOT_NULL = {
+    "stage_crypto": (
+        [
+            "exchange_name",
+            "bid_price",
+            "total_bid_price",
+            "ask_price",
+            "total_ask_price",
+            "updated_ars_at",
+            "extracted_ars_at",
+        ],
+        ["indicator_description", "source_reference"],
+    ),
+    "stage_mep": (
+        ["exchange_name", "total_bid_price", "updated_ars_at", "extracted_ars_at"],
+        ["indicator_description", "source_reference"],
+    ),
+    "stage_official": (
+        ["exchange_name", "indicator_description", "total_bid_price", "updated_ars_at", "extracted_ars_at"],
+        ["source_reference"],
+    ),
+    "stage_other": (
+        [
+            "exchange_name",
+            "indicator_description",
+            "total_bid_price",
+            "total_ask_price",
+            "updated_ars_at",
+            "extracted_ars_at",
+        ],
+        ["source_reference"],
+    ),
 }
 HISTORY_NOT_NULL = [
     "exchange_rate_token",
+    "exchange_name",
+    "indicator_description",
     "source_reference",
     "bid_price",
     "total_bid_price",
@@ -390,23 +426,41 @@ HISTORY_NOT_NULL = [
     "official_retailer_dollar",
     "official_wholesale_dollar",
     "avg_mep_dollar",
+    "updated_ars_at",
     "extracted_ars_at",
     "processed_ars_at",
 ]
+MART_NOT_NULL = [
+    "exchange_rate_token",
+    "exchange_name",
+    "indicator_description",
+    "source_reference",
+    "updated_ars_at",
+    "processed_ars_at",
+]
 
 
 def quality_report(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Status of every declared rule: not-null, uniqueness (error) and recency (warn)."""
-    tables = {name: _read(spark, tables_dir, name) for name in [*RAW_NOT_NULL, "quote_history", "venue_aliases"]}
-    rules = [r for t, cols in RAW_NOT_NULL.items() for r in Q.not_null_rules(t, cols, "warn")]
+    """Status of every declared rule of the raw tables, the lookup, the staged models, the
+    history and the mart: not-null, uniqueness and recency."""
+    raw = runs.read_raw(spark, tables_dir)
+    history, lookup = _history(spark, tables_dir), _lookup(spark, tables_dir)
+    tables = {name: raw[source] for source, name in runs.RAW_TABLES.items()}
+    tables |= runs.staged_models(raw, lookup)
+    tables |= {"quote_history": history, "venue_aliases": lookup, "metrics": M.rate_metrics(history)}
+    rules = [r for t, cols in RAW_NOT_NULL.items() for r in Q.not_null_rules(t, cols)]
+    for t, (errors, warnings) in STAGED_NOT_NULL.items():
+        rules += Q.not_null_rules(t, errors) + Q.not_null_rules(t, warnings, "warn")
     rules += Q.not_null_rules("quote_history", HISTORY_NOT_NULL)
+    rules += Q.not_null_rules("metrics", MART_NOT_NULL)
     rules += Q.not_null_rules("venue_aliases", ["exchange_name_original", "exchange_name_new"])
     rules += [
         Q.unique_rule("quote_history", "exchange_rate_token"),
+        Q.unique_rule("metrics", "exchange_rate_token"),
         Q.unique_rule("venue_aliases", "exchange_name_original"),
         Q.unique_rule("venue_aliases", "exchange_name_new"),
     ]
-    rec = Q.recency(Q.newest_raw_extraction(runs.read_raw(spark, tables_dir)), now or Q.local_now(spark))
+    rec = Q.recency(Q.newest_raw_extraction(raw), now or Q.local_now(spark))
     return Q.evaluate_rules(tables, rules).unionByName(Q.recency_rules_report(rec))
 
 

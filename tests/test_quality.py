@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pesoflow import schemas
 from pesoflow.operators import quality as Q
+from pesoflow.plans import jobs
+from tests import cases
 
 
 def test_null_counts_do_not_count_nan(spark):
@@ -37,3 +40,45 @@ def test_recency_flags_stale_and_missing(spark):
     )
     got = {r["model"]: (r["stale"], r["severity"]) for r in Q.recency(newest, now).collect()}
     assert got == {"fresh": (False, "warn"), "old": (True, "warn"), "empty": (True, "warn")}
+
+
+def test_report_covers_raw_tables_staged_models_and_mart(spark, scratch_dir):
+    at = cases.G1_AT
+    history = [("t1", "Ripio", None, "Criptoya - Cripto", *[1.0] * 9, None, at, at)]
+    history += [("t2", "Official Retailer Dollar", None, "BCRA", *[1.0] * 9, at, at, at)]
+    tables = {
+        "crypto_quotes_raw": cases.crypto(spark, [("ripio", None, 1180.0, at, None), (None, 1270.0, 1250.0, at)]),
+        "mep_quotes_raw": cases.mep(spark, [("mep al30 ci", None, at)]),
+        "other_quotes_raw": cases.other(spark, [("blue", 1122.0, None, at)]),
+        "indicators_raw": spark.createDataFrame([(4, None, None, None, at, at), (1, "S", None, 1.0, None, at)], schemas.INDICATORS_RAW),
+        "quote_history": spark.createDataFrame(history, schemas.HISTORY),
+        "venue_aliases": cases.seed_lookup(spark),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch_dir}/{name}.parquet")
+    report = jobs.quality_report(spark, scratch_dir, now=at).where("kind != 'recency'").collect()
+    assert len({r["rule_name"] for r in report}) == len(report)
+    failed = {(r["table_name"], r["column_name"]): (r["failures"], r["status"]) for r in report if r["failures"]}
+    one, two = (1, "error"), (2, "error")
+    assert failed == {
+        ("crypto_quotes_raw", "exchange_name"): one,
+        ("crypto_quotes_raw", "ask_price"): one,
+        ("crypto_quotes_raw", "total_ask_price"): one,
+        ("crypto_quotes_raw", "updated_at"): one,
+        ("other_quotes_raw", "total_bid_price"): one,
+        ("indicators_raw", "cd_serie"): one,
+        ("indicators_raw", "indicator_description"): two,
+        ("indicators_raw", "total_bid_price"): one,
+        ("indicators_raw", "updated_at"): one,
+        ("stage_crypto", "exchange_name"): one,
+        ("stage_crypto", "updated_ars_at"): one,
+        ("stage_official", "indicator_description"): one,
+        ("quote_history", "indicator_description"): two,
+        ("quote_history", "updated_ars_at"): one,
+        ("metrics", "indicator_description"): one,
+        ("metrics", "updated_ars_at"): one,
+    }
+    warned = {(r["table_name"], r["column_name"]) for r in report if r["severity"] == "warn"}
+    assert warned == {(f"stage_{s}", "source_reference") for s in ("crypto", "mep", "official", "other")} | {
+        (f"stage_{s}", "indicator_description") for s in ("crypto", "mep")
+    }
