@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pesoflow.functions.expressions import TOKEN_COLUMNS
-from pesoflow.plans import jobs
+from pesoflow.plans import jobs, runs
 from pesoflow.reference_sql import all_sql
+from pesoflow.sources.tables import Warehouse
 from pesoflow.streaming import jobs as stream_jobs
+from pesoflow.streaming import streams as ST
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 from tests.conftest import data_dir
 from tests.test_reference_sql import TABLES
@@ -24,7 +26,7 @@ CASES = {
     "daily_elt_run": (jobs.daily_elt_run, "daily_run_mart_values"),
     "payloads_to_metrics": (jobs.payloads_to_metrics, "end_to_end_mart_values"),
     "replay_daily_runs": (jobs.replay_daily_runs, "replay_history_values"),
-    "stream_metrics": (stream_jobs.stream_metrics, "end_to_end_mart_values"),
+    "stream_metrics": (stream_jobs.stream_metrics, "stream_mart_values"),
 }
 
 
@@ -58,18 +60,30 @@ def test_stream_extension_equals_batch_extension(spark):
     assert_same_rows(rows_of_spark(a), rows_of_spark(b.select(*a.columns)), "extension")
 
 
-def test_stream_metrics_equals_end_to_end_run(spark):
+def test_stream_metrics_without_history_equals_end_to_end_run(spark):
     folder = data_dir("sf0.01")
     a = jobs.payloads_to_metrics(spark, folder)
+    p = a.select("processed_ars_at").first()[0]
+    wh = Warehouse.fresh(spark, "case-stream-metrics")
+    b = ST.stream_metrics(spark, folder, jobs._lookup(spark, folder), wh, "snapshots.parquet", clock=lambda: p)
+    assert_same_rows(rows_of_spark(a), rows_of_spark(b.select(*a.columns)), "metrics")
+
+
+def test_stream_metrics_equals_batch_run_over_stored_history(spark):
+    folder = data_dir("sf0.01")
+    snaps = jobs._read(spark, folder, "snapshots")
+    wh = jobs._warehouse_with_history(spark, folder, "case-batch-metrics")
+    runs.ingest(snaps, wh)
+    raw = {s: runs.read_ingested(spark, wh, s).select(*runs.RAW_SCHEMAS[s].fieldNames()) for s in runs.RAW_TABLES}
+    a = runs.daily_elt_run(raw, jobs._lookup(spark, folder), wh, runs.default_processed_at({"snapshots": snaps}))
     b = stream_jobs.stream_metrics(spark, folder)
     assert_same_rows(rows_of_spark(a), rows_of_spark(b.select(*a.columns)), "metrics")
+    stored = jobs._history(spark, folder).where("source_reference <> 'BCRA'")
+    assert stored.join(b, "exchange_rate_token", "left_anti").count() == 0 and b.count() > stored.count()
 
 
 def test_end_to_end_equals_full_refresh_over_ingested_tables(spark):
     folder = data_dir("sf0.01")
-    from pesoflow.plans import runs
-    from pesoflow.sources.tables import Warehouse
-
     e2e = jobs.payloads_to_metrics(spark, folder)
     snaps = jobs._read(spark, folder, "snapshots")
     wh = Warehouse.fresh(spark, "case-e2e")
