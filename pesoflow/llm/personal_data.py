@@ -92,10 +92,12 @@ _GENERATORS = [
     ("phone", re.compile(r"(?<![\w.,$€£#/-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,4}){2,4}(?![\w%])")),
     ("identity", re.compile(r"(?<![\w.,-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")),
     ("account", re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
-    ("email", re.compile(r"(?<!\w)[\w.-]{1,64} ?[\[({]? ?(?:at|AT|@) ?[\])}]? ?[\w-]{1,64}(?: ?[\[({]? ?(?:dot|DOT|\.) ?[\])}]? ?[a-zA-Z]{2,12}){1,3}(?!\w)")),
+    ("email", re.compile(r"(?<!\w)[\w.-]{1,64} ?[\[({]? ?(?:at|AT|@) ?[\])}]? ?[\w-]{1,64}(?: ?[\[({]? ?(?:dot|DOT|\.(?! [A-Z])) ?[\])}]? ?[a-zA-Z]{2,12}){1,3}(?!\w)")),
     ("secret", re.compile(r"[=:] ?[\"']?([A-Za-z0-9+/_!@#$^&*-]{8,})")),
 ]
 
+_SPELLED = re.compile(r"[\[({ ](?:dot|DOT|at|AT)[\])}]| (?:dot|DOT) |[\[({ ]@|@[\])} ]| (?:at|AT) (?=[\w-]{1,64}\.[a-zA-Z]{2})")
+
 # Words near a value that speak for a kind, or against personal data.
 _CUES = {
     "phone": {"phone", "tel", "telephone", "mobile", "cell", "call", "fax", "whatsapp", "telefon", "teléfono", "téléphone", "móvil", "rufen", "appelez"},
@@ -121,9 +123,10 @@ def proposals(text: str) -> list[Span]:
 
 
 def _spelled_addresses(text: str, pattern: re.Pattern) -> Iterator[tuple[int, int]]:
-    """Matches around a separate "dot" or a bracketed "at", which are rare in prose."""
+    """Matches around a separate "dot", a bracketed "at", an "@" beside a space or bracket, or
+    an "at" before a dotted name, which are rare in prose."""
     last = 0
-    for m in re.finditer(r"[\[({ ](?:dot|DOT|at|AT)[\])}]| (?:dot|DOT) ", text):
+    for m in _SPELLED.finditer(text):
         if m.start() >= last and (found := next((x for x in pattern.finditer(text, max(last, m.start() - 140), m.end() + 140) if x.end() > m.start()), None)):
             last = found.end()
             yield found.span()
@@ -154,6 +157,8 @@ def features(text: str, span: Span) -> list[float]:
         len(set(value) & set(" .-/()")),
         float(bool(re.search(r"(?:19|20)\d\d", value)) and digits <= 8),
         float(value[0] == "("),
+        float("@" in value),
+        float("." in value),
         float(text[max(0, span.start - 2) : span.start].strip()[-1:] in ("=", ":", '"', "'")),
     ]
 
@@ -174,7 +179,7 @@ def labelled_examples(n: int, seed: int = 7) -> list[tuple[str, Span, bool]]:
         return pick([f"({number(3)}) {number(3)}{pick('-. ')}{number(4)}", f"{number(3)}{s}{number(3)}{s}{number(4)}", f"0{number(2)}{s}{number(3)}{s}{number(4)}"])
 
     def address() -> str:
-        at, dot = pick([(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" AT ", " DOT ")])
+        at, dot = pick([(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), (" AT ", " DOT "), (" @ ", "."), (" at ", ".")])
         return f"{word()}{at}{word()}{dot}{pick(['com', 'org', 'net', 'de', 'fr'])}"
 
     def account() -> str:
@@ -189,7 +194,7 @@ def labelled_examples(n: int, seed: int = 7) -> list[tuple[str, Span, bool]]:
     }
     harmless = {
         "phone": lambda: pick([f"{number(2)}.{number(2)}.20{number(2)}", f"20{number(2)}-{number(2)}-{number(2)}", f"{number(3)} {number(3)} {number(3)}", f"{number(2)}/{number(2)}/{number(4)}", f"{number(3)}-{number(2)}-{number(4)}-{number(2)}"]),
-        "email": lambda: f"{word()} at {word()} {pick(['dot', '.'])} {word()[:6]}",
+        "email": lambda: f"{word()} at {word()}{pick([' dot ', ' . ', '.'])}{word()[:6]}",
         "secret": lambda: pick([f"{word()}-{word()}", f"//{word()}/{word()}/{word()}", letters(rng.randint(8, 40), hexes), word() + word(), number(rng.randint(8, 12))]),
         "account": lambda: f"{letters(2, 'ABCXYZ')}{number(2)}{letters(12, 'ABCDEFXYZ0123456789')}",
         "identity": lambda: f"{number(3)}-{number(2)}-{number(4)}",

@@ -152,6 +152,15 @@ def test_added_personal_data_on_examples_held_out():
     assert redacted("a b@c.de x", [Span("email", 2, 8)]) == "a [EMAIL] x"
 
 
+def test_spelled_addresses_with_a_spaced_at():
+    find = lambda text: [(s.kind, text[s.start : s.end]) for s in default_model().find(text)]
+    # Made-up addresses.
+    for address in ("jane @ example.com", "jane at example.com", "jane@ example.com", "jane [@] example.com", "jane at example dot com"):
+        assert find(f"For more please contact {address}. Thanks a lot.") == [("email", address)]
+    assert find("The old maps were published at example.com last year.") == []
+    assert find("We looked at home. Then we left.") == []
+
+
 def test_token_file_opens_single_documents():
     docs = [(1, b""), (3, np.arange(5, dtype="<u4").tobytes()), (3, b"\1\0\0\0"), (9, b"\2\0\0\0" * 1000)]
     sink = io.BytesIO()
