@@ -17,10 +17,13 @@ from pyspark.sql.types import LongType
 
 from pesoflow.llm.benchmark_overlap import benchmark_passages
 from pesoflow.llm.chat_format import format_turns, read_conversations
+from pesoflow.llm.fill_in_middle import fill_in_middle, restore_texts
 from pesoflow.llm.main_text import extract_main_text
 from pesoflow.llm.near_duplicates import near_duplicate_groups
 from pesoflow.llm.personal_data import personal_spans
 from pesoflow.llm.quality_rules import base_failed, learn_rules, text_statistics, verdict
+from pesoflow.llm.ranked_search import rank_documents
+from pesoflow.llm.sequence_packing import pack_documents
 from pesoflow.llm.token_counts import apply_edits, count_tokens, n_tokens
 from pesoflow.llm.token_files import read_token_files, token_file_folder, write_token_files
 from pesoflow.llm.tokenizing import decode_ids, encode_texts
@@ -141,3 +144,28 @@ def edited_counts(docs: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicate_groups(_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example, read it back, and digest both."""
+    examples = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    return restore_texts(examples).select(
+        "doc_id",
+        F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n"),
+        "infill.form",
+        "infill.prefix_chars",
+        "infill.middle_chars",
+        F.sha2("infill.output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences and describe each piece."""
+    pieces = pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), 1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
