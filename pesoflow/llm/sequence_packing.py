@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pesoflow.llm.shared import stored
 from pesoflow.llm.word_ids import WordIds
 
-_PIECE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
+_TOGETHER = 500  # documents whose ids a task holds at once
+_PIECE = pa.struct([(name, pa.int64()) for name in ("start", "length", "sequence_id", "offset")])
 
 
 class Placement(NamedTuple):
@@ -106,7 +107,7 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, numbers = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in (b.slice(k, _TOGETHER) for b in batches for k in range(0, b.num_rows, _TOGETHER)):
             rows = []
             for ids in shared.value.encode_all([t or "" for t in batch.column(1).to_pylist()]):
                 full, rest = divmod(len(ids) // 4 + 1, capacity)
@@ -140,21 +141,22 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     shared = docs.sparkSession.sparkContext.broadcast(Places(pack_histogram(histogram, capacity)))
 
-    @F.arrow_udf("array<struct<start: long, length: long, sequence_id: long, offset: long, ids: binary>>")
+    @F.arrow_udf("array<struct<start: long, length: long, sequence_id: long, offset: long>>")
     def place(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         places = shared.value
         for batch in batches:
             out = []
-            for ids, rest, number, full, full_number in zip(*(c.to_pylist() for c in batch), strict=True):
+            for rest, number, full, full_number in zip(*(c.to_pylist() for c in batch), strict=True):
                 pieces = [(k * capacity, *p[1:]) for k in range(full) for p in places.of(capacity, full_number + k)]
-                pieces += [(full * capacity + start, *p) for start, *p in places.of(rest, number)]
-                out.append([(*p, ids[4 * p[0] : 4 * (p[0] + p[1])]) for p in pieces])
+                out.append(pieces + [(full * capacity + start, *p) for start, *p in places.of(rest, number)])
             yield pa.array(out, pa.list_(_PIECE))
 
     number = F.col("number") + F.coalesce(F.col("before")[F.col("rest")], F.lit(0))
     full_number = F.col("full_number") + F.col("before")[F.lit(capacity).cast("long")]
-    placed = known.join(before, "part").select("doc_id", F.octet_length("ids").alias("bytes"), place("ids", "rest", number, "full", full_number).alias("pieces"))
-    pieces = placed.select("doc_id", (F.col("bytes") / 4).cast("long").alias("doc_tokens"), F.inline("pieces"))
+    placed = known.join(before, "part").withColumn("pieces", place("rest", number, "full", full_number))
+    four = lambda c: (4 * c).cast("int")
+    with_ids = F.transform("pieces", lambda p: p.withField("ids", F.substring("ids", four(p["start"]) + 1, four(p["length"]))))
+    pieces = placed.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("doc_tokens"), F.inline(with_ids))
     return pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 

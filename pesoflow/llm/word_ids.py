@@ -1,50 +1,75 @@
 """Token ids of vocabularies without white space, from the tokenizers library.
 
 No token reaches over white space, so a text can be cut there. Most of the pieces repeat:
-each worker keeps their ids and encodes only new ones, many with one call.
+each worker keeps their ids. New pieces of many texts are normalised and split into words
+together, by the file's own rules, and their words are encoded with one call.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 # White space as Unicode defines it; str.split() would also split at \x1c to \x1f.
-_PIECE = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_TOGETHER = 100  # texts whose new pieces are encoded with one call
+_SPACE = r"\t-\r \x85\xa0  -     　"
+_PIECE = regex.compile(f"[^{_SPACE}]+")
+_SEPARATORS = regex.compile("[\x1c-\x1f]")
+_BORDER = b"\xff" * 4  # between the ids of two pieces; it can't occur in them, as ids are small
+_TOGETHER = 200  # texts whose new pieces are encoded with one call
+
+
+def _byte_letters() -> np.ndarray:
+    """The letter that byte-level vocabularies write for each byte; the space stays one."""
+    letters = np.arange(256, dtype="<u4")
+    others = [*range(33), 127, *range(128, 161), 173]
+    letters[others] = range(256, 256 + len(others))
+    letters[32] = 32
+    return letters
 
 
 class WordIds:
     """Encodes whole texts to ids as little-endian 32-bit integers.
 
-    The file's special tokens keep their meaning in texts. remembered: pieces kept with
-    their ids before the memory starts anew.
+    The file's special tokens keep their meaning in texts. remembered: pieces, and
+    words, kept with their ids before the memory starts anew.
     """
 
-    def __init__(self, file: str, remembered: int = 400_000):
+    def __init__(self, file: str, remembered: int = 300_000):
         with open(file, encoding="utf-8") as f:
             self.spec = f.read()
         self.remembered = remembered
+        spec = json.loads(self.spec)
+        steps = [{k: v for k, v in s.items() if k not in ("pattern", "trim_offsets")} for s in (spec["pre_tokenizer"] or {}).get("pretokenizers", ())]
+        splits = [{"type": "Split", "behavior": "Removed", "invert": True}, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]
+        if steps != splits or not spec["model"]["end_of_word_suffix"]:
+            raise ValueError(f"{file}: not a byte-level vocabulary of words without white space")
         self._prepare()
-        one, two = (self._encode(t).tolist() for t in ("a b", "ab"))
-        if one != [*self._encode("a"), *self._encode("b")] or one == two:
-            raise ValueError(f"{file}: its tokens hold white space")
 
     def _prepare(self) -> None:
-        self._tokenizer = Tokenizer.from_str(self.spec)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        special = {t["content"]: t["id"] for t in json.loads(self.spec)["added_tokens"]}
-        if not special:
-            raise ValueError("a special token is needed to part pieces that are encoded together")
-        self._special = re.compile("|".join(map(re.escape, special)))
-        self._between, self._between_id = next(iter(special.items()))
+        spec = json.loads(self.spec)
+        self._whole = Tokenizer.from_str(self.spec)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._normalize = self._whole.normalizer.normalize_str if self._whole.normalizer else str
+        self._special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)")
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # A space parts two pieces. Brackets in the pattern take the same view of white space.
+        self._words = regex.compile(f" |{pattern.replace('[^\\s', f'[^{_SPACE}')}")
+        # The words' letters go to the bare model, as they are normalised and split by then.
+        self._model = Tokenizer(self._whole.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary = self._whole.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for t, i in vocabulary.items() if t.endswith(spec["model"]["end_of_word_suffix"])]] = True
+        self._letters = _byte_letters()
         self._known: dict[str, bytes] = {}
+        self._word_ids: dict[str, bytes] = {}
 
     def __getstate__(self) -> tuple:
         return self.spec, self.remembered
@@ -53,16 +78,25 @@ class WordIds:
         self.spec, self.remembered = state
         self._prepare()
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    @staticmethod
+    def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, new: list[str]) -> None:
-        ids = self._encode(self._between.join(new))
-        ends = [*np.flatnonzero(ids == self._between_id).tolist(), len(ids)]
-        data, begin = ids.tobytes(), 0
-        for piece, end in zip(new, ends, strict=True):
-            self._known[piece] = data[4 * begin : 4 * end]
-            begin = end + 1
+        """Ids of new pieces, from those of their words."""
+        words, known = self._words.findall(self._normalize(" ".join(new))), self._word_ids
+        if len(known) > self.remembered:
+            known.clear()
+        known[" "] = _BORDER
+        if unknown := list(dict.fromkeys(w for w in words if w not in known)):
+            letters = self._letters[np.frombuffer(" ".join(unknown).encode(), np.uint8)].tobytes().decode("utf-32-le")
+            ids = self._encode(self._model, letters)
+            data, begin = ids.tobytes(), 0
+            for word, last in zip(unknown, np.flatnonzero(self._ends_word[ids]).tolist(), strict=True):
+                known[word] = data[begin : 4 * last + 4]
+                begin = 4 * last + 4
+        pieces = b"".join(map(known.__getitem__, words)).split(_BORDER)
+        self._known.update(zip(new, pieces, strict=True))
 
     def encode_all(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text."""
@@ -75,20 +109,18 @@ class WordIds:
         if len(self._known) > self.remembered:
             self._known.clear()
         known = self._known
-        found, gaps = [], []
+        pieces: list[str] = []
+        ends = [0]
         for text in texts:
-            if self._special.search(text):
-                found.append([self._encode(text).tobytes()])
-                continue
-            pieces = _PIECE.findall(text) if _SEPARATORS.search(text) else text.split()
-            ids = list(map(known.get, pieces))
-            at = -1
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                gaps.append((ids, at, pieces[at]))
-            found.append(ids)
-        if gaps:
-            self._learn(list(dict.fromkeys(piece for *_, piece in gaps)))
-            for ids, at, piece in gaps:
-                ids[at] = known[piece]
-        return [b"".join(ids) for ids in found]
+            if self._special.search(text):  # the whole text is one piece
+                known[text] = self._encode(self._whole, text).tobytes()
+                pieces.append(text)
+            else:
+                pieces += _PIECE.findall(text) if _SEPARATORS.search(text) else text.split()
+            ends.append(len(pieces))
+        ids = list(map(known.get, pieces))
+        if gaps := [k for k, found in enumerate(ids) if found is None]:
+            self._learn(list(dict.fromkeys(pieces[k] for k in gaps)))
+            for k in gaps:
+                ids[k] = known[pieces[k]]
+        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
