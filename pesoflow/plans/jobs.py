@@ -23,6 +23,8 @@ from pesoflow.operators import payloads as P
 from pesoflow.operators import quality as Q
 from pesoflow.operators import reports as R
 from pesoflow.operators import staging as S
+from pesoflow.operators.alerts import gap_alert_episodes as _gap_alert_episodes
+from pesoflow.operators.as_of import premium_over_last_known_rates as _premium_over_last_known_rates
 from pesoflow.plans import runs
 from pesoflow.sources.landing import store_failures
 from pesoflow.sources.tables import SnapshotFolder, Warehouse, publish_table, read_table
@@ -261,6 +263,16 @@ def high_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, wh.path("high_gap_alerts"))
 
 
+def gap_alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per unbroken spell in which an instrument's premium stays above its alert threshold."""
+    return _gap_alert_episodes(_history(spark, tables_dir))
+
+
+def premium_over_last_known_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crypto quote's premium over the official, bond-implied and informal dollars last known."""
+    return _premium_over_last_known_rates(runs.read_raw(spark, tables_dir))
+
+
 def daily_dollar_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily informal, bond-implied and crypto bids against the official wholesale rate."""
     return R.daily_dollar_board(_history(spark, tables_dir))
