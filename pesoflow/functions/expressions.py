@@ -77,31 +77,6 @@ def price_fallback(side: str | Column, price: str | Column) -> Column:
     return F.coalesce(col(side), col(price), F.lit(0.0))
 
 
-def as_decimal(c: str | Column) -> Column:
-    """A price as a decimal; NULL where it has none (NaN, infinite or from 1e26 on)."""
-    return col(c).try_cast("decimal(38,12)")
-
-
-def exact_sum(c: str | Column) -> Column:
-    """Sum computed in decimal arithmetic, which is exact and so independent of the order
-    in which partitions are added (a double sum can differ in its last bits)."""
-    return F.sum(as_decimal(c))
-
-
-def exact_avg(c: str | Column) -> Column:
-    """Mean with an exact decimal sum, returned as a double; the same on any partitioning.
-
-    Where a value has no such decimal, it is the plain mean.
-    """
-    exact = F.count(as_decimal(c)) == F.count(col(c))
-    return F.when(exact, exact_ratio(exact_sum(c), F.count(col(c)))).otherwise(F.avg(col(c)))
-
-
-def exact_ratio(total: Column, n: Column) -> Column:
-    """An exact decimal sum divided by a row count, as a double (NULL for no rows)."""
-    return F.try_divide(total, n).cast("double")
-
-
 def safe_ratio(a: str | Column, b: str | Column) -> Column:
     """a / b - 1; NULL when b is 0 or either side is NULL."""
     b = col(b)
@@ -113,9 +88,12 @@ def _token_text(c: Column, dtype: str) -> Column:
 
     The prefix makes the joined text unambiguous whatever characters the values hold.
     """
-    if dtype == "double":
+    if dtype == "mean":
+        # A mean's last bits depend on the order of its sum, so the token takes seven digits.
+        c = c.cast("float")
+    if dtype in ("double", "mean"):
         # -0.0 + 0.0 is +0.0, so zeros of either sign render alike.
-        text = (c + F.lit(0.0)).cast("string")
+        text = (c + F.lit(0).cast("float")).cast("string")
     elif dtype == "timestamp":
         text = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c).cast(
             "string"
@@ -128,7 +106,7 @@ def _token_text(c: Column, dtype: str) -> Column:
 def surrogate_key(columns: Sequence[tuple[str, str]]) -> Column:
     """32-hex MD5 over the encoded values joined by '-'.
 
-    `columns` lists (name, type) pairs with type "string", "double" or "timestamp".
+    `columns` lists (name, type) pairs with type "string", "double", "mean" or "timestamp".
     Rows equal in all values get the same token; distinct rows get distinct texts.
     """
     parts: Iterable[Column] = (_token_text(F.col(n), t) for n, t in columns)
@@ -143,8 +121,8 @@ TOKEN_COLUMNS: tuple[tuple[str, str], ...] = (
     ("total_bid_price", "double"),
     ("ask_price", "double"),
     ("total_ask_price", "double"),
-    ("avg_total_bid_price", "double"),
-    ("avg_total_ask_price", "double"),
+    ("avg_total_bid_price", "mean"),
+    ("avg_total_ask_price", "mean"),
     ("updated_ars_at", "timestamp"),
     ("extracted_ars_at", "timestamp"),
     ("processed_ars_at", "timestamp"),

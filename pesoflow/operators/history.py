@@ -15,10 +15,6 @@ from pyspark.sql.window import Window
 from pesoflow import config as C
 from pesoflow.functions.expressions import (
     TOKEN_COLUMNS,
-    as_decimal,
-    exact_avg,
-    exact_ratio,
-    exact_sum,
     local_date,
     surrogate_key,
     to_local_time,
@@ -54,9 +50,9 @@ def benchmark_aggregates(bid: str = "total_bid_price", avg_bid: str = "avg_total
     """Per-group official retail, official wholesale and MEP benchmarks (NULL when absent)."""
     name = F.col("exchange_name")
     return [
-        exact_avg(F.when(name == C.OFFICIAL_RETAILER, F.col(bid))).alias("official_retailer_dollar"),
-        exact_avg(F.when(name == C.OFFICIAL_WHOLESALE, F.col(bid))).alias("official_wholesale_dollar"),
-        exact_avg(F.when(name.startswith("mep"), F.col(avg_bid))).alias("avg_mep_dollar"),
+        F.avg(F.when(name == C.OFFICIAL_RETAILER, F.col(bid))).alias("official_retailer_dollar"),
+        F.avg(F.when(name == C.OFFICIAL_WHOLESALE, F.col(bid))).alias("official_wholesale_dollar"),
+        F.avg(F.when(name.startswith("mep"), F.col(avg_bid))).alias("avg_mep_dollar"),
     ]
 
 
@@ -81,9 +77,9 @@ def with_benchmarks(df: DataFrame) -> DataFrame:
     )
 
 
-def build_history(staged: DataFrame, processed_at: dt.datetime | str | Column) -> DataFrame:
-    """History rows from staged rows: zero-filled prices, run time, benchmarks and token."""
-    filled = staged.select(
+def _filled(staged: DataFrame, processed_at: dt.datetime | str | Column) -> DataFrame:
+    """Staged rows with zero-filled prices and the run's time."""
+    return staged.select(
         "exchange_name",
         "indicator_description",
         "source_reference",
@@ -92,12 +88,34 @@ def build_history(staged: DataFrame, processed_at: dt.datetime | str | Column) -
         "extracted_ars_at",
         timestamp_literal(processed_at).alias("processed_ars_at"),
     )
-    benched = with_benchmarks(filled)
+
+
+def build_history(staged: DataFrame, processed_at: dt.datetime | str | Column) -> DataFrame:
+    """History rows from staged rows: zero-filled prices, run time, benchmarks and token."""
+    benched = with_benchmarks(_filled(staged, processed_at))
     return benched.withColumn("exchange_rate_token", surrogate_key(TOKEN_COLUMNS)).select(
         *HISTORY_COLUMNS
     )
 
 
+def missed_rows(staged: DataFrame, history: DataFrame, mark: dt.datetime) -> DataFrame:
+    """Staged rows up to the mark that the history lacks: their source, name and time don't occur in it."""
+    keys = ("source_reference", "exchange_name", "extracted_ars_at")
+    stored = history.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = [staged[k].eqNullSafe(stored[f"__{k}"]) for k in keys]
+    return staged.where(F.col("extracted_ars_at") <= timestamp_literal(mark)).join(stored, same, "left_anti")
+
+
+def restated_days(history: DataFrame, missed: DataFrame, processed_at: dt.datetime | str | Column) -> DataFrame:
+    """Whole days of the history with their missed rows and the benchmarks of both together.
+
+    Stored rows keep all other values, their token and run time included.
+    """
+    added = _filled(missed, processed_at).withColumn("exchange_rate_token", surrogate_key(TOKEN_COLUMNS))
+    benchmarks = ("official_retailer_dollar", "official_wholesale_dollar", "avg_mep_dollar")
+    return with_benchmarks(history.drop(*benchmarks).unionByName(added)).select(*HISTORY_COLUMNS)
+
+
 def high_water_mark(existing: DataFrame | None, zone: str = C.LOCAL_ZONE):
     """(M, M as UTC) where M is the greatest stored extracted_ars_at; (None, None) when empty."""
     if existing is None:
@@ -166,18 +184,11 @@ def run_visible_average(zone: str):
         keyed = df.withColumn(u, utc_date(ts)).withColumn(ld, local_date(to_local_time(ts, zone)))
         parts = keyed.groupBy(u, ld).agg(
             F.count(F.lit(1)).alias("__n"),
-            *[exact_sum(zero_fill(src)).alias(f"__s_{name}") for name, src in columns.items()],
-            *[F.sum(zero_fill(src)).alias(f"__d_{name}") for name, src in columns.items()],
-            *[F.count_if(as_decimal(zero_fill(src)).isNull()).alias(f"__o_{name}") for name, src in columns.items()],
+            *[F.sum(zero_fill(src)).alias(f"__s_{name}") for name, src in columns.items()],
         )
         w = Window.partitionBy(u).orderBy(ld).rowsBetween(Window.unboundedPreceding, 0)
-        n = F.sum("__n").over(w)
-
-        def mean(name: str) -> Column:
-            exact = exact_ratio(F.sum(f"__s_{name}").over(w), n)
-            return F.when(F.sum(f"__o_{name}").over(w) == 0, exact).otherwise(F.sum(f"__d_{name}").over(w) / n)
-
-        visible = parts.select(u, ld, *[mean(name).alias(name) for name in columns])
+        means = [(F.sum(f"__s_{name}").over(w) / F.sum("__n").over(w)).alias(name) for name in columns]
+        visible = parts.select(u, ld, *means)
         return join_per_key(keyed, visible, [u, ld]).drop(u, ld)
 
     return averager

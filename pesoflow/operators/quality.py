@@ -187,6 +187,44 @@ def evaluate_rules(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataF
     )
 
 
+def rule_failures(tables: dict[str, DataFrame], rules: Sequence[Rule], recent: DataFrame) -> DataFrame:
+    """One row per failure of each rule, with the failing values as JSON text.
+
+    A table is read once for all its not-null rules: every row is tagged with those it
+    breaks. A uniqueness rule lists each repeated value with its number of rows, a recency
+    rule each stale model. There are as many rows as `evaluate_rules` counts failures.
+    """
+    by_table: dict[str, list[Rule]] = {}
+    for r in rules:
+        if r.kind == "not_null":
+            by_table.setdefault(r.table, []).append(r)
+    text = lambda *values: F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("failing_row")
+    tag = lambda r: F.struct(*[F.lit(v).alias(n) for n, v in (("table_name", r.table), ("column_name", r.column), ("rule", r.name), ("severity", r.severity))])
+    parts = []
+    for table, rs in by_table.items():
+        df = tables[table]
+        broken = F.array_compact(F.array(*[F.when(F.col(r.column).isNull(), tag(r)) for r in rs]))
+        some = F.greatest(*[F.col(r.column).isNull() for r in rs], F.lit(False))
+        parts.append(df.where(some).select(F.explode(broken).alias("r"), text("*")).select("r.*", "failing_row"))
+    for r in rules:
+        if r.kind == "unique":
+            repeated = repeated_values(tables[r.table], r.column, "rows")
+            parts.append(repeated.select(tag(r).alias("r"), text(r.column, "rows")).select("r.*", "failing_row"))
+    parts.append(
+        recent.where("stale").select(
+            F.col("model").alias("table_name"),
+            F.lit("extracted_ars_at").alias("column_name"),
+            F.concat(F.lit("recency_"), "model").alias("rule"),
+            "severity",
+            text("newest_extracted_ars_at"),
+        )
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def recency_rules_report(recent: DataFrame) -> DataFrame:
     """Recency results in the status-report shape."""
     return recent.select(

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pesoflow import config as C
+from pesoflow import schemas
 from pesoflow.functions.expressions import local_date, safe_ratio, to_local_time, utc_date, zero_fill
 from pesoflow.operators.history import benchmark_aggregates
 from pesoflow.operators.metrics import exclude_official
+from pesoflow.operators.payloads import is_object
 from pesoflow.operators.relational import (
     join_per_key,
     lookup_match,
@@ -446,3 +448,31 @@ def venue_quote_age_by_day(
         F.max(age).alias("max_age_seconds"),
         F.count_if(F.col("updated_at").isNull() | (age > max_age_seconds)).alias("stale_rows"),
     )
+
+
+def official_rate_crosscheck(indicators: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Mean official retail and wholesale dollar per local date, from two sources.
+
+    The central bank's indicators are set against the prices that the dollar payloads carry
+    for the same rates. A date with prices from one source alone appears too.
+    """
+    retail, wholesale = C.OFFICIAL_INDICATORS
+    price = lambda i: F.when(F.col("indicator_id") == i, F.col("total_bid_price"))
+    bank = indicators.select("extracted_at", price(retail).alias("bank_retail"), price(wholesale).alias("bank_wholesale"))
+    document = F.when(is_object(F.col("payload")), F.from_json("payload", schemas.OFFICIAL_PAYLOAD))
+    prices = snapshots.where(F.col("api_name") == "usd").select("snapshot_id", "landed_at", "extracted_at", document.alias("d"))
+    # Only dates and prices are moved to find each snapshot's first copy, not payloads.
+    first = F.min_by(F.struct("extracted_at", F.col("d.oficial.price").alias("payload_retail"), F.col("d.mayorista.price").alias("payload_wholesale")), "landed_at")
+    payloads = prices.groupBy("snapshot_id").agg(first.alias("f")).select("f.*")
+    names = ["bank_retail", "payload_retail", "bank_wholesale", "payload_wholesale"]
+    both = bank.unionByName(payloads, allowMissingColumns=True).where(F.coalesce(*names).isNotNull())
+    days = both.groupBy(F.to_date(to_local_time("extracted_at")).alias("local_date")).agg(*[F.avg(c).alias(c) for c in names])
+    return days.select(
+        "local_date",
+        "bank_retail",
+        "payload_retail",
+        safe_ratio("bank_retail", "payload_retail").alias("retail_gap"),
+        "bank_wholesale",
+        "payload_wholesale",
+        safe_ratio("bank_wholesale", "payload_wholesale").alias("wholesale_gap"),
+    )

@@ -26,7 +26,7 @@ from pesoflow.operators import staging as S
 from pesoflow.operators.alerts import gap_alert_episodes as _gap_alert_episodes
 from pesoflow.operators.as_of import premium_over_last_known_rates as _premium_over_last_known_rates
 from pesoflow.plans import runs
-from pesoflow.sources.landing import store_failures
+from pesoflow.sources.landing import store_failures, store_failures_by_rule
 from pesoflow.sources.tables import SnapshotFolder, Warehouse, publish_table, read_table
 
 
@@ -124,17 +124,21 @@ def build_quote_history(spark: SparkSession, tables_dir: str, processed_at: dt.d
     return wh.read(spark, "quote_history")
 
 
-def _warehouse_with_history(spark: SparkSession, tables_dir: str, job: str) -> Warehouse:
-    """A fresh warehouse whose history starts as the folder's stored history."""
-    wh = Warehouse.fresh(spark, job)
-    publish_table(_history(spark, tables_dir), wh.path("quote_history"))
-    return wh
-
-
 def extend_quote_history(spark: SparkSession, tables_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
     """Incremental run against the stored history; returns the appended rows."""
-    wh = _warehouse_with_history(spark, tables_dir, "extend_quote_history")
-    return runs.extend(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir), wh, processed_at)
+    wh = Warehouse.fresh(spark, "extend_quote_history")
+    raw, lookup = runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir)
+    return runs.extend(raw, lookup, wh, processed_at, before=_history(spark, tables_dir))
+
+
+def repair_quote_history(spark: SparkSession, tables_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Add the late quotes that incremental runs skipped and restate the benchmarks of their days.
+
+    The landed history is first laid out by day; the repair then replaces single days."""
+    wh = Warehouse.fresh(spark, "repair_quote_history")
+    publish_table(runs.by_day(_history(spark, tables_dir)), wh.path("quote_history"), [runs.HISTORY_DAY])
+    runs.repair_history(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir), wh, processed_at)
+    return wh.read(spark, "quote_history")
 
 
 def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,8 +151,9 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_elt_run(spark: SparkSession, tables_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
     """The daily run: extend the stored history incrementally, rebuild the mart, check and warn."""
-    wh = _warehouse_with_history(spark, tables_dir, "daily_elt_run")
-    return runs.daily_elt_run(runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir), wh, processed_at)
+    wh = Warehouse.fresh(spark, "daily_elt_run")
+    raw, lookup = runs.read_raw(spark, tables_dir), _lookup(spark, tables_dir)
+    return runs.daily_elt_run(raw, lookup, wh, processed_at, before=_history(spark, tables_dir))
 
 
 def full_refresh_run(spark: SparkSession, tables_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
@@ -178,8 +183,8 @@ def history_token_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_quote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct history rows, replacing the warehouse history atomically."""
-    wh = _warehouse_with_history(spark, tables_dir, "dedupe_quote_history")
-    publish_table(wh.read(spark, "quote_history").distinct(), wh.path("quote_history"))
+    wh = Warehouse.fresh(spark, "dedupe_quote_history")
+    publish_table(_history(spark, tables_dir).distinct(), wh.path("quote_history"))
     return wh.read(spark, "quote_history")
 
 
@@ -311,6 +316,11 @@ def stale_quotes(spark: SparkSession, tables_dir: str, max_age_seconds: int = 18
     return R.stale_quotes(_read(spark, tables_dir, "crypto_quotes_raw"), max_age_seconds)
 
 
+def official_rate_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local date, the central bank's official dollars against those in the dollar payloads."""
+    return R.official_rate_crosscheck(_read(spark, tables_dir, "indicators_raw"), _read(spark, tables_dir, "snapshots"))
+
+
 def indicator_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last polled value of each central-bank indicator per value date."""
     return R.indicator_daily_series(_read(spark, tables_dir, "indicators_raw"))
@@ -350,8 +360,7 @@ def raw_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_crypto_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct raw crypto rows, replacing the warehouse's raw crypto table atomically."""
     wh = Warehouse.fresh(spark, "dedupe_crypto_quotes")
-    publish_table(_read(spark, tables_dir, "crypto_quotes_raw"), wh.path("crypto_quotes_raw"))
-    publish_table(wh.read(spark, "crypto_quotes_raw").distinct(), wh.path("crypto_quotes_raw"))
+    publish_table(_read(spark, tables_dir, "crypto_quotes_raw").distinct(), wh.path("crypto_quotes_raw"))
     return wh.read(spark, "crypto_quotes_raw")
 
 
@@ -452,9 +461,8 @@ MART_NOT_NULL = [
 ]
 
 
-def quality_report(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Status of every declared rule of the raw tables, the lookup, the staged models, the
-    history and the mart: not-null, uniqueness and recency."""
+def _declared_rules(spark: SparkSession, tables_dir: str) -> tuple[dict[str, DataFrame], list[Q.Rule]]:
+    """All tables with declared rules, and the not-null and uniqueness rules."""
     raw = runs.read_raw(spark, tables_dir)
     history, lookup = _history(spark, tables_dir), _lookup(spark, tables_dir)
     tables = {name: raw[source] for source, name in runs.RAW_TABLES.items()}
@@ -472,10 +480,24 @@ def quality_report(spark: SparkSession, tables_dir: str, now: dt.datetime | None
         Q.unique_rule("venue_aliases", "exchange_name_original"),
         Q.unique_rule("venue_aliases", "exchange_name_new"),
     ]
-    rec = Q.recency(Q.newest_raw_extraction(raw), now or Q.local_now(spark))
+    return tables, rules
+
+
+def quality_report(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Status of every declared rule of the raw tables, the lookup, the staged models, the
+    history and the mart: not-null, uniqueness and recency."""
+    tables, rules = _declared_rules(spark, tables_dir)
+    rec = Q.recency(Q.newest_raw_extraction(runs.read_raw(spark, tables_dir)), now or Q.local_now(spark))
     return Q.evaluate_rules(tables, rules).unionByName(Q.recency_rules_report(rec))
 
 
+def store_rule_failures(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Store the failing rows of every broken data-quality rule, so that they can be mended."""
+    tables, rules = _declared_rules(spark, tables_dir)
+    rec = Q.recency(Q.newest_raw_extraction(runs.read_raw(spark, tables_dir)), now or Q.local_now(spark))
+    return store_failures_by_rule(Q.rule_failures(tables, rules, rec), Warehouse.fresh(spark, "store_rule_failures"))
+
+
 # ---- snapshots -------------------------------------------------------------------------
 
 

@@ -16,13 +16,23 @@ from pyspark.sql import functions as F
 from pesoflow import config as C
 from pesoflow import schemas
 from pesoflow.config import MetricsConfig
-from pesoflow.functions.expressions import to_local_time, utc_date
+from pesoflow.functions.expressions import local_date, to_local_time, utc_date
 from pesoflow.operators import history as H
 from pesoflow.operators import payloads as P
 from pesoflow.operators import quality as Q
 from pesoflow.operators import staging
 from pesoflow.operators.metrics import rate_metrics
-from pesoflow.sources.tables import SnapshotFolder, Warehouse, append_table, publish_table, read_table
+from pesoflow.sources.landing import read_payload_archive, read_seed
+from pesoflow.sources.tables import (
+    SnapshotFolder,
+    Warehouse,
+    append_table,
+    manifest,
+    publish_table,
+    read_parts,
+    read_table,
+    replace_partitions,
+)
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +85,11 @@ def load_lookup(lookup: DataFrame, warehouse: Warehouse | None = None) -> DataFr
     return warehouse.read(lookup.sparkSession, "venue_aliases")
 
 
+def load_lookup_csv(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:
+    """Load the venue lookup from its CSV file; the published one stays if a check fails."""
+    return load_lookup(read_seed(spark, path), warehouse)
+
+
 def raw_table_schema(source: str, with_snapshot: bool = True):
     base = RAW_SCHEMAS[source]
     fields = list(base.fields)
@@ -91,28 +106,54 @@ def read_ingested(spark: SparkSession, warehouse: Warehouse, source: str) -> Dat
     return read_table(spark, warehouse.path(RAW_TABLES[source]), raw_table_schema(source))
 
 
+#: Indexes of snapshot ids are partitioned by a hash of the id, into so many buckets.
+ID_BUCKETS = 16
+ID_BUCKET = "id_bucket"
+
+
+def id_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("snapshot_id"), F.lit(ID_BUCKETS)).cast("int").alias(ID_BUCKET)
+
+
+def in_buckets_of(ids: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The part of an id index that can hold ids of some snapshots; other buckets aren't read."""
+    buckets = [r[0] for r in snapshots.select(id_bucket()).distinct().collect()]
+    return ids.where(F.col(ID_BUCKET).isin(*buckets)) if buckets else ids.limit(0)
+
+
+def stored_ids(snapshots: DataFrame, source: str, warehouse: Warehouse) -> DataFrame:
+    """Ids that a raw table holds, whatever their date, as far as they can occur in `snapshots`.
+
+    The index beside the table first takes in the table's parts that it lacks, so a run
+    that was lost between two writes leaves no gap.
+    """
+    spark = snapshots.sparkSession
+    table, index = warehouse.path(RAW_TABLES[source]), warehouse.path(f"{RAW_TABLES[source]}_ids")
+    indexed = getattr(manifest(spark, index), "keys", ())
+    folders: dict[str, list[str]] = {}
+    for folder in manifest(spark, table).folders:
+        folders.setdefault(folder.partition("/")[0], []).append(folder)
+    for part in sorted(folders.keys() - set(indexed)):
+        ids = read_parts(spark, table, folders[part], raw_table_schema(source)).select("snapshot_id").distinct()
+        append_table(ids.select("snapshot_id", id_bucket()), index, [ID_BUCKET], key=part)
+    ids = read_table(spark, index, schemas.struct(("snapshot_id", schemas.L), (ID_BUCKET, schemas.T.IntegerType())))
+    return in_buckets_of(ids, snapshots).select("snapshot_id")
+
+
 def ingest_source(snapshots: DataFrame, source: str, warehouse: Warehouse, payloads: DataFrame | None = None) -> None:
     """Flatten one source's accepted snapshots and append them, partitioned by UTC
     extraction date. Snapshot ids already in the table are skipped, so a rerun or a
-    redelivery appends nothing twice. `payloads` may pass the API's distinct
-    snapshots when they are already computed."""
+    redelivery appends nothing twice, also under another date. `payloads` may pass the
+    API's distinct snapshots when they are already computed."""
     spark = snapshots.sparkSession
     api, flatten = P.FLATTENERS[source]
     if payloads is None:
-        payloads = P.read_payloads(snapshots, api)
+        payloads = P.read_payloads(snapshots, api, (source,))
     rows = flatten(payloads)
     target = warehouse.path(RAW_TABLES[source])
     if warehouse.exists(spark, RAW_TABLES[source]):
-        # A snapshot's rows sit in the partition of its UTC extraction date, so only the
-        # partitions of the incoming dates are read to find ids stored before.
-        days = [r[0] for r in payloads.select(utc_date("extracted_at")).distinct().collect()]
-        done = (
-            read_ingested(spark, warehouse, source)
-            .where(F.col("extracted_date").isin(*days))
-            .select("snapshot_id")
-            .distinct()
-        )
-        rows = rows.join(done, "snapshot_id", "left_anti")
+        mine = snapshots.where(F.col("api_name") == api)
+        rows = rows.join(stored_ids(mine, source, warehouse), "snapshot_id", "left_anti")
     append_table(rows.withColumn("extracted_date", utc_date("extracted_at")), target, ["extracted_date"])
 
 
@@ -154,7 +195,7 @@ def ingest(snapshots: DataFrame, warehouse: Warehouse, sources=tuple(RAW_TABLES)
     quarantine(snapshots, warehouse, sources)
     for api in apis:
         mine = [s for s in sources if P.FLATTENERS[s][0] == api]
-        payloads = P.read_payloads(snapshots, api)
+        payloads = P.read_payloads(snapshots, api, sources)
         if len(mine) > 1:
             payloads = payloads.persist()
         try:
@@ -165,6 +206,35 @@ def ingest(snapshots: DataFrame, warehouse: Warehouse, sources=tuple(RAW_TABLES)
                 payloads.unpersist()
 
 
+def ingest_archive(spark: SparkSession, root: str, warehouse: Warehouse) -> None:
+    """Ingest an archive of bare payload files, one folder per API, into the raw tables.
+
+    Every file counts, also with a content that occurred before; a rerun adds nothing.
+    """
+    files = read_payload_archive(spark, root)
+    quarantine(files, warehouse)
+    for source, (api, _) in P.FLATTENERS.items():
+        ingest_source(files, source, warehouse, files.where(F.col("api_name") == api))
+
+
+def ingested_quotes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The rows of all ingested raw tables in one shape."""
+    out = None
+    for source, table in RAW_TABLES.items():
+        instrument = next(c for c in ("exchange_name", "mep_name", "indicator_id") if c in RAW_SCHEMAS[source].fieldNames())
+        ask = F.col("total_ask_price") if source in ("crypto", "other") else F.lit(None).cast("double")
+        one = read_ingested(spark, warehouse, source).select(
+            F.lit(table).alias("target_table"),
+            F.col(instrument).cast("string").alias("instrument"),
+            "total_bid_price",
+            ask.alias("total_ask_price"),
+            "updated_at",
+            "extracted_at",
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def default_processed_at(raw: dict[str, DataFrame], zone: str = C.LOCAL_ZONE) -> dt.datetime:
     """Local midnight after the newest extraction of the given tables; the current local
     time if they are empty.
@@ -222,31 +292,75 @@ def staged_models(raw: dict[str, DataFrame], lookup: DataFrame, zone: str = C.LO
     }
 
 
+def stored_history(spark: SparkSession, warehouse: Warehouse, before: DataFrame | None = None) -> DataFrame | None:
+    """The warehouse's history, behind rows `before` it that lie elsewhere; None without either."""
+    if not warehouse.exists(spark, "quote_history"):
+        return before
+    own = warehouse.read(spark, "quote_history")
+    return own if before is None else before.unionByName(own)
+
+
 def extend(
     raw: dict[str, DataFrame],
     lookup: DataFrame,
     warehouse: Warehouse,
     processed_at: dt.datetime | None = None,
     zone: str = C.LOCAL_ZONE,
+    before: DataFrame | None = None,
+    key: str | None = None,
 ) -> DataFrame:
     """Incremental run: append rows newer than the stored mark; returns the appended rows.
 
-    The mark is read once. An empty or missing history is a first run.
+    The mark is read once. An empty or missing history is a first run. `before` holds
+    history rows that stay where they are; a run with a `key` appends only once.
     """
     spark = lookup.sparkSession
-    hist_path = warehouse.path("quote_history")
-    existing = warehouse.read(spark, "quote_history") if warehouse.exists(spark, "quote_history") else None
+    existing = stored_history(spark, warehouse, before)
     mark = H.high_water_mark(existing, zone)
     if processed_at is None:
         processed_at = default_processed_at(raw, zone)
     new = H.extend_history(raw, lookup, existing, processed_at, zone, mark)
-    # Store the new rows first and append the stored copy, so the history is never
-    # read and written by the same plan.
-    staged_path = warehouse.path("appended_rows")
-    version = publish_table(new, staged_path)
-    appended = read_table(spark, version, schemas.HISTORY)
-    append_table(appended, hist_path)
-    return appended
+    return append_table(new, warehouse.path("quote_history"), key=key)
+
+
+HISTORY_DAY = "extracted_ars_date"
+
+
+def by_day(history: DataFrame) -> DataFrame:
+    """History rows with the local extraction date that a table of them is partitioned by."""
+    return history.withColumn(HISTORY_DAY, local_date("extracted_ars_at"))
+
+
+def repair_history(
+    raw: dict[str, DataFrame],
+    lookup: DataFrame,
+    warehouse: Warehouse,
+    processed_at: dt.datetime | None = None,
+    zone: str = C.LOCAL_ZONE,
+) -> None:
+    """Add the late quotes that incremental runs skipped and restate the benchmarks of their days.
+
+    The history is a table partitioned by day (see `by_day`). Only days with a skipped
+    quote are read in full and written again; a second repair finds none.
+    """
+    spark = lookup.sparkSession
+    path = warehouse.path("quote_history")
+    history = read_table(spark, path, DAILY_HISTORY)
+    mark, _ = H.high_water_mark(history, zone)
+    if mark is None:
+        return
+    staged = staging.stage_all(raw, lookup, zone)
+    missed = H.missed_rows(staged, history, mark)
+    publish_table(by_day(missed), warehouse.path("missed_quotes"))
+    missed = read_table(spark, warehouse.path("missed_quotes"))
+    days = [r[0] for r in missed.select(HISTORY_DAY).distinct().collect()]
+    if days:
+        concerned = history.where(F.col(HISTORY_DAY).isin(*days)).drop(HISTORY_DAY)
+        restated = H.restated_days(concerned, missed.drop(HISTORY_DAY), processed_at or default_processed_at(raw, zone))
+        replace_partitions(by_day(restated), path, HISTORY_DAY, days)
+
+
+DAILY_HISTORY = schemas.T.StructType([*schemas.HISTORY.fields, schemas.T.StructField(HISTORY_DAY, schemas.DT)])
 
 
 def daily_elt_run(
@@ -257,12 +371,15 @@ def daily_elt_run(
     cfg: MetricsConfig = MetricsConfig(),
     zone: str = C.LOCAL_ZONE,
     now: dt.datetime | None = None,
+    before: DataFrame | None = None,
 ) -> DataFrame:
-    """Stage, extend the history incrementally, rebuild the mart, then check and warn."""
+    """Stage, extend the history incrementally, rebuild the mart, then check and warn.
+
+    `before` holds history rows that stay where they are."""
     spark = lookup.sparkSession
     recency_warnings(raw, now or Q.local_now(spark, zone), zone)
-    extend(raw, lookup, warehouse, processed_at, zone)
-    history = warehouse.read(spark, "quote_history")
+    extend(raw, lookup, warehouse, processed_at, zone, before)
+    history = stored_history(spark, warehouse, before)
     mart = publish_mart(history, warehouse, cfg)
     post_build_checks(history, mart, warehouse)
     return mart

@@ -129,6 +129,9 @@ BOND = T.StructType(
 MEP_PAYLOAD = struct(("mep", struct(("al30", BOND), ("gd30", BOND))))
 OTHER_PAYLOAD = struct(("ahorro", DOLLAR_QUOTE), ("tarjeta", DOLLAR_QUOTE), ("blue", DOLLAR_QUOTE))
 
+PRICE = struct(("price", D))
+OFFICIAL_PAYLOAD = struct(("oficial", PRICE), ("mayorista", PRICE))
+
 INDICATOR_ELEMENT = struct(
     ("idVariable", D), ("cdSerie", S), ("descripcion", S), ("valor", D), ("fecha", S)
 )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pesoflow import config as C
 from pesoflow import schemas
-from pesoflow.sources.tables import Warehouse, publish_table, read_table
+from pesoflow.functions.expressions import from_epoch
+from pesoflow.sources.tables import Warehouse, path_exists, publish_table, read_table
 
 
 def read_snapshot_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -27,18 +28,35 @@ def read_bare_payloads(spark: SparkSession, path: str, api_name: str) -> DataFra
         raise ValueError(f"unknown api name {api_name!r}; expected one of {C.KNOWN_APIS}")
     files = spark.read.option("wholetext", "true").text(path)
     meta = F.col("_metadata")
+    # The file system's time as naive UTC, whatever the session's zone is.
+    modified = from_epoch(F.unix_micros(meta["file_modification_time"]) / 1_000_000)
     return files.select(
         F.xxhash64(meta["file_path"]).alias("snapshot_id"),
         F.lit(api_name).alias("api_name"),
         F.col("value").alias("payload"),
-        meta["file_modification_time"].cast("timestamp_ntz").alias("extracted_at"),
-        meta["file_modification_time"].cast("timestamp_ntz").alias("landed_at"),
+        modified.alias("extracted_at"),
+        modified.alias("landed_at"),
     )
 
 
+def read_payload_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The bare payload files of all APIs, which lie in a folder named after each."""
+    out = spark.createDataFrame([], schemas.SNAPSHOTS).select("snapshot_id", "api_name", "payload", "extracted_at", "landed_at")
+    for api in C.KNOWN_APIS:
+        if path_exists(spark, f"{root}/{api}"):
+            out = out.unionByName(read_bare_payloads(spark, f"{root}/{api}", api))
+    return out
+
+
 def read_seed(spark: SparkSession, path: str) -> DataFrame:
-    """The venue lookup from a CSV file with a header row."""
-    return spark.read.schema(schemas.VENUE_ALIASES).option("header", True).csv(path)
+    """The venue lookup from a CSV file with a header row.
+
+    Texts may be quoted, with quotes inside them doubled, and come back as they were written,
+    with their spaces, line breaks and backslashes. Nothing between two commas is a missing
+    value; two quotes are an empty text.
+    """
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "\0", "emptyValue": "", "mode": "FAILFAST"}
+    return spark.read.schema(schemas.VENUE_ALIASES).options(**options).csv(path)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", warehouse: Warehouse | None = None) -> DataFrame:
@@ -59,6 +77,13 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     df.write.jdbc(url, table, mode="append", properties=properties or {})
 
 
+def store_failures_by_rule(failures: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Save the failing rows of all rules, each rule's in a folder of its own, replacing earlier ones."""
+    path = warehouse.path("rule_failures")
+    publish_table(failures, path, ["rule"])
+    return read_table(failures.sparkSession, path, failures.schema)
+
+
 def store_failures(violations: DataFrame, rule: str, warehouse: Warehouse) -> DataFrame:
     """Save a rule's failing rows, replacing earlier ones."""
     path = warehouse.path(f"failures/{rule}")

@@ -1,16 +1,26 @@
 """Reading and writing tables.
 
-A table is a folder. Replacing a table writes a new version folder next to the old
-ones (``v-<millis>-<id>``) and readers pick the newest version that finished
-(has ``_SUCCESS``), so a replace is atomic for readers and a job may replace a
-table it reads. Appends go into the current version. A plain Parquet file or
-folder without versions (such as a landed snapshot folder) is read as it is.
+A table is a folder of immutable parts and a manifest:
+
+    <table>/part=<id>/...            files of one write, in partition folders if wanted
+    <table>/_manifests/<number>.json the folders that make up the table
+
+Every write adds a part and then a manifest. Readers take the newest manifest, so they see
+a write as a whole or not at all, a job may replace a table that it reads, and files that a
+lost run left behind are never read. A replace lists new folders alone; single partitions
+are replaced by listing all folders but theirs. A write with a key, such as a batch id, is
+done once. However many writes a table has seen, it is one scan.
+
+One writer at a time is assumed. A plain Parquet file or folder without a manifest (such as
+a landed snapshot folder) is read as it is.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +28,9 @@ from pyspark.sql import types as T
 
 from pesoflow import schemas
 
-_VERSION_PREFIX = "v-"
+_PART, _MANIFESTS = "part", "_manifests"
+#: Small parts, as streams write them, are merged once there are so many.
+MERGED_AT = 64
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -40,48 +52,67 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Finished version folders of a table, oldest first."""
-    p, fs = _jpath(spark, path)
-    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
-        return []
-    found = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_VERSION_PREFIX):
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                found.append(name)
-    return [f"{path.rstrip('/')}/{n}" for n in sorted(found)]
+@dataclass(frozen=True)
+class Manifest:
+    """The folders of a table, relative to it, and the keys of its writes."""
+
+    number: int = 0
+    folders: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    v = _versions(spark, path)
-    return v[-1] if v else None
+def manifest(spark: SparkSession, path: str) -> Manifest | None:
+    """The newest manifest of a table; None if the path holds no such table."""
+    p, fs = _jpath(spark, f"{path}/{_MANIFESTS}")
+    if not fs.exists(p):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    newest = max((n for n in names if n.endswith(".json") and n[0] not in "_."), default=None)
+    if newest is None:
+        return None
+    text = spark._jvm.org.apache.commons.io.IOUtils
+    stream = fs.open(_jpath(spark, f"{path}/{_MANIFESTS}/{newest}")[0])
+    try:
+        found = json.loads(text.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return Manifest(int(newest.partition(".")[0]), tuple(found["folders"]), tuple(found["keys"]))
+
+
+def _publish(spark: SparkSession, path: str, new: Manifest) -> None:
+    """Write a manifest beside its place and move it there, so that readers find it whole."""
+    target, fs = _jpath(spark, f"{path}/{_MANIFESTS}/{new.number:012d}.json")
+    draft, _ = _jpath(spark, f"{path}/{_MANIFESTS}/_{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    try:
+        stream.write(bytearray(json.dumps({"folders": new.folders, "keys": new.keys}).encode()))
+    finally:
+        stream.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"{path} was changed by another writer")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    if current_version(spark, path) is not None:
-        return True
     return path_exists(spark, path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read the current version of a table, or a plain Parquet path, with a declared schema."""
-    target = current_version(spark, path) or path
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(target)
-
+    """Read a table, or a plain Parquet path, with a declared schema."""
+    now = manifest(spark, path)
+    if now is not None:
+        return read_parts(spark, path, now.folders, schema)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
-def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of all finished versions of a table, such as those that each run added."""
-    versions = _versions(spark, path)
-    return spark.read.schema(schema).parquet(*versions) if versions else spark.createDataFrame([], schema)
 
-
-def _new_version_path(path: str) -> str:
-    return f"{path.rstrip('/')}/{_VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def read_parts(spark: SparkSession, path: str, folders: Iterable[str], schema: T.StructType | None) -> DataFrame:
+    """One scan over some folders of a table."""
+    paths = [f"{path}/{f}" for f in folders]
+    if not paths:
+        return spark.createDataFrame([], schema if schema is not None else T.StructType())
+    reader = spark.read.option("basePath", path)
+    if schema is None:
+        return reader.parquet(*paths).drop(_PART)
+    return reader.schema(T.StructType([*schema.fields, T.StructField(_PART, T.StringType())])).parquet(*paths).select(*schema.fieldNames())
 
 
 def _writer(df: DataFrame, partition_by: list[str] | None):
@@ -94,22 +125,61 @@ def _writer(df: DataFrame, partition_by: list[str] | None):
     return df.write
 
 
-def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the table's content atomically for readers; returns the new version folder."""
-    out = _new_version_path(path)
-    w = _writer(df, partition_by).mode("errorifexists")
-    w.parquet(out)
-    return out
+def _write_part(df: DataFrame, path: str, partition_by: list[str] | None, small: bool = False) -> tuple[str, ...]:
+    """Write a part and return its folders: those of its partitions, or itself."""
+    spark = df.sparkSession
+    part = f"{_PART}={'s' if small else 'p'}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    _writer(df, partition_by).mode("errorifexists").parquet(f"{path}/{part}")
+    if not partition_by:
+        return (part,)
+    p, fs = _jpath(spark, f"{path}/{part}")
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    return tuple(f"{part}/{n}" for n in names if n[0] not in "_.")
+
+
+def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table's content."""
+    spark = df.sparkSession
+    folders = _write_part(df, path, partition_by)
+    _publish(spark, path, Manifest((manifest(spark, path) or Manifest()).number + 1, folders))
+
+
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None, key: str | None = None) -> DataFrame:
+    """Append rows to a table (creating it when missing) and return them as stored.
 
+    With a key that an earlier append had, nothing is written and nothing returned.
+    """
+    spark = df.sparkSession
+    old = manifest(spark, path) or Manifest()
+    if key is not None and key in old.keys:
+        return df.limit(0)
+    folders = _write_part(df, path, partition_by, small=key is not None)
+    new = Manifest(old.number + 1, old.folders + folders, old.keys if key is None else (*old.keys, key))
+    _publish(spark, path, new)
+    _merge_small_parts(spark, path, new, df.schema, partition_by)
+    return read_parts(spark, path, folders, df.schema)
+
+
+def _merge_small_parts(spark: SparkSession, path: str, now: Manifest, schema: T.StructType, partition_by: list[str] | None) -> None:
+    """Rewrite small parts as one once there are many; each row is rewritten only once."""
+    small = [f for f in now.folders if f.startswith(f"{_PART}=s")]
+    if len({f.partition("/")[0] for f in small}) >= MERGED_AT:
+        merged = _write_part(read_parts(spark, path, small, schema), path, partition_by)
+        kept = tuple(f for f in now.folders if f not in set(small))
+        _publish(spark, path, Manifest(now.number + 1, kept + merged, now.keys))
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Append rows to the current version of a table (creating the table when missing)."""
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[object]) -> None:
+    """Replace the rows of some partitions by those of `df`; other partitions aren't rewritten.
+
+    The table is partitioned by `column` alone, and `df` holds rows of these values only.
+    """
     spark = df.sparkSession
-    target = current_version(spark, path)
-    if target is None:
-        return publish_table(df, path, partition_by)
-    _writer(df, partition_by).mode("append").parquet(target)
-    return target
+    gone = {f"{column}={v}" for v in values}
+    folders = _write_part(df, path, [column])
+    old = manifest(spark, path)
+    kept = tuple(f for f in old.folders if f.rpartition("/")[2] not in gone)
+    _publish(spark, path, Manifest(old.number + 1, kept + folders, old.keys))
 
 
 @dataclass(frozen=True)
@@ -127,7 +197,8 @@ class SnapshotFolder:
 
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for written tables: the configured workspace, else the checkpoint
-    folder named by the cluster, else the SQL warehouse folder."""
+    folder named by the cluster. Without either only a local session has one, its SQL
+    warehouse folder."""
     for key in ("spark.pesoflow.workspace", "spark.checkpoint.dir"):
         v = spark.conf.get(key, None)
         if v:
@@ -135,6 +206,8 @@ def shared_root(spark: SparkSession) -> str:
     ck = spark.sparkContext.getCheckpointDir()
     if ck:
         return ck.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
@@ -160,49 +233,20 @@ class Warehouse:
         return cls(f"{shared_root(spark)}/pesoflow/{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-_BATCH_PREFIX = "b-"
-
-
-def batch_path(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{_BATCH_PREFIX}{batch_id:012d}"
-
-
-def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
+def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Store one micro-batch's rows under its batch id, once.
 
-    A replayed batch (after a restart) finds its finished folder and writes nothing,
-    which makes a ``foreachBatch`` sink exactly-once. Returns True when rows were written.
+    A replayed batch (after a restart) finds its id in the manifest and writes nothing,
+    which makes a ``foreachBatch`` sink exactly-once.
     """
-    spark = df.sparkSession
-    target = batch_path(path, batch_id)
-    if current_version(spark, target) is not None:
-        return False
-    publish_table(df, target, partition_by)
-    return True
+    append_table(df, path, partition_by, key=str(batch_id))
 
 
-def batch_versions(spark: SparkSession, path: str) -> list[str]:
-    """Finished version folders of every batch of a batch-keyed table."""
-    p, fs = _jpath(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_BATCH_PREFIX):
-            v = current_version(spark, f"{path.rstrip('/')}/{name}")
-            if v is not None:
-                out.append(v)
-    return sorted(out)
+def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a batch-keyed table already holds a batch."""
+    return str(batch_id) in (manifest(spark, path) or Manifest()).keys
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All stored batches of a batch-keyed table (empty with `schema` when none)."""
-    versions = batch_versions(spark, path)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    out = None
-    for v in versions:
-        one = spark.read.schema(schema).option("basePath", v).parquet(v)
-        out = one if out is None else out.unionByName(one)
-    return out
+    return read_parts(spark, path, (manifest(spark, path) or Manifest()).folders, schema)

@@ -72,10 +72,10 @@ def test_stream_metrics_without_history_equals_end_to_end_run(spark):
 def test_stream_metrics_equals_batch_run_over_stored_history(spark):
     folder = data_dir("sf0.01")
     snaps = jobs._read(spark, folder, "snapshots")
-    wh = jobs._warehouse_with_history(spark, folder, "case-batch-metrics")
+    wh = Warehouse.fresh(spark, "case-batch-metrics")
     runs.ingest(snaps, wh)
     raw = {s: runs.read_ingested(spark, wh, s).select(*runs.RAW_SCHEMAS[s].fieldNames()) for s in runs.RAW_TABLES}
-    a = runs.daily_elt_run(raw, jobs._lookup(spark, folder), wh, runs.default_processed_at({"snapshots": snaps}))
+    a = runs.daily_elt_run(raw, jobs._lookup(spark, folder), wh, runs.default_processed_at({"snapshots": snaps}), before=jobs._history(spark, folder))
     b = stream_jobs.stream_metrics(spark, folder)
     assert_same_rows(rows_of_spark(a), rows_of_spark(b.select(*a.columns)), "metrics")
     stored = jobs._history(spark, folder).where("source_reference <> 'BCRA'")
