@@ -29,6 +29,7 @@ from pesoflow.sources.tables import (
     append_table,
     manifest,
     publish_table,
+    read_batches,
     read_parts,
     read_table,
     replace_partitions,
@@ -136,7 +137,7 @@ def stored_ids(snapshots: DataFrame, source: str, warehouse: Warehouse) -> DataF
     for part in sorted(folders.keys() - set(indexed)):
         ids = read_parts(spark, table, folders[part], raw_table_schema(source)).select("snapshot_id").distinct()
         append_table(ids.select("snapshot_id", id_bucket()), index, [ID_BUCKET], key=part)
-    ids = read_table(spark, index, schemas.struct(("snapshot_id", schemas.L), (ID_BUCKET, schemas.T.IntegerType())))
+    ids = read_batches(spark, index, schemas.struct(("snapshot_id", schemas.L), (ID_BUCKET, schemas.T.IntegerType())))
     return in_buckets_of(ids, snapshots).select("snapshot_id")
 
 

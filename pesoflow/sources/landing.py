@@ -26,7 +26,7 @@ def read_bare_payloads(spark: SparkSession, path: str, api_name: str) -> DataFra
     its modification time is the extraction time, and the file name gives the id."""
     if api_name not in C.KNOWN_APIS:
         raise ValueError(f"unknown api name {api_name!r}; expected one of {C.KNOWN_APIS}")
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     meta = F.col("_metadata")
     # The file system's time as naive UTC, whatever the session's zone is.
     modified = from_epoch(F.unix_micros(meta["file_modification_time"]) / 1_000_000)
@@ -56,7 +56,15 @@ def read_seed(spark: SparkSession, path: str) -> DataFrame:
     value; two quotes are an empty text.
     """
     options = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "\0", "emptyValue": "", "mode": "FAILFAST"}
-    return spark.read.schema(schemas.VENUE_ALIASES).options(**options).csv(path)
+    # Told that lines end with a line feed, the reader leaves line breaks inside quotes alone.
+    # In files whose lines end with a carriage return too, it then stays on unquoted texts.
+    rows = spark.read.schema(schemas.VENUE_ALIASES).options(**options, lineSep="\n").csv(path)
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    if header is None or not header[0].endswith("\r"):
+        return rows
+    last = F.col(rows.columns[-1])
+    text = F.regexp_replace(last, r"\r\z", "")
+    return rows.withColumn(rows.columns[-1], F.when(last != "\r", text))
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", warehouse: Warehouse | None = None) -> DataFrame:
