@@ -17,6 +17,7 @@ import functools
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -237,16 +238,36 @@ class SpanModel:
 
     def find(self, text: str) -> list[Span]:
         """Fixed and added spans of a text, in order."""
-        taken = fixed_spans(text)
-        scored = [(self._trees.probability(features(text, s)), s) for s in proposals(text) if not _overlaps(s, taken)]
+        spans = fixed_spans(text)
+        taken = _Taken(spans)
+        scored = [(self._trees.probability(features(text, s)), s) for s in proposals(text) if taken.place(s) is not None]
         for score, span in sorted(scored, key=lambda x: (-x[0], x[1])):
-            if score >= self.thresholds[span.kind] and not _overlaps(span, taken):
-                taken.append(span)
-        return _in_order(taken)
-
-
-def _overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span.start < o.end and o.start < span.end for o in others)
+            if score >= self.thresholds[span.kind] and (at := taken.place(span)) is not None:
+                taken.add(at, span)
+                spans.append(span)
+        return _in_order(spans)
+
+
+class _Taken:
+    """The parts of a text that spans cover, disjoint and in order."""
+
+    def __init__(self, spans: list[Span]):
+        self._starts: list[int] = []
+        self._ends: list[int] = []
+        for span in spans:  # by start
+            if self._ends and span.start < self._ends[-1]:
+                self._ends[-1] = max(self._ends[-1], span.end)
+            else:
+                self.add(len(self._starts), span)
+
+    def place(self, span: Span) -> int | None:
+        """Where a span would go; None if it overlaps a covered part."""
+        at = bisect_left(self._starts, span.end)
+        return None if at and self._ends[at - 1] > span.start else at
+
+    def add(self, at: int, span: Span) -> None:
+        self._starts.insert(at, span.start)
+        self._ends.insert(at, span.end)
 
 
 @functools.cache

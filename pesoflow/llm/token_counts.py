@@ -1,10 +1,11 @@
 """Keep token counts of documents up to date while their texts are edited.
 
-A text is cut into segments of a few hundred characters at single spaces between words,
-where every tokenizer with a byte-level vocabulary starts a new token. A segment tree
+A text is cut into segments of a few hundred characters at single spaces between words and
+behind punctuation, where every tokenizer with a byte-level vocabulary starts a new token. A segment tree
 holds the characters and tokens of each segment and the sums above them. An edit finds
 its segments by descending the tree, re-encodes these alone, together with a neighbour
-where the border between them is no longer such a space, and updates the sums above.
+where the border between them is no longer such a place, and updates the sums above. Text
+that needs more than one segment gets leaves of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pesoflow.llm.byte_tokens import ByteTokenizer
 
-_BORDER = re.compile(r"(?<=\S) (?=\S)")
+_BORDER = re.compile(r"(?<=\S) (?=\S)|(?<=[,.;:!?)、。，．：；！？）」』】])(?=[^\W_])")
 _SEGMENT = 256
 
 _TREE = "struct<characters: array<int>, tokens: array<int>>"
@@ -42,14 +43,23 @@ class CountTree:
 
     @classmethod
     def of(cls, tokenizer: ByteTokenizer, text: str) -> CountTree:
+        tree = cls([], [])
+        tree._grow(cls._counted(tokenizer, text))
+        return tree
+
+    @staticmethod
+    def _counted(tokenizer: ByteTokenizer, text: str) -> list[tuple[int, int]]:
+        """Characters and tokens of each segment of a text."""
         parts = _segments(text)
-        leaves = 1 << (len(parts) - 1).bit_length()
-        tree = cls([0] * (2 * leaves), [0] * (2 * leaves))
-        for k, (part, ids) in enumerate(zip(parts, tokenizer.encode_all(parts), strict=True)):
-            tree.characters[leaves + k], tree.tokens[leaves + k] = len(part), len(ids) // 4
+        return [(len(part), len(ids) // 4) for part, ids in zip(parts, tokenizer.encode_all(parts), strict=True)]
+
+    def _grow(self, segments: list[tuple[int, int]]) -> None:
+        """Take these segments as leaves and add them up."""
+        self._leaves = leaves = 1 << (len(segments) - 1).bit_length()
+        free = [0] * (leaves - len(segments))
+        self.characters, self.tokens = ([0] * leaves + [s[k] for s in segments] + free for k in (0, 1))
         for k in range(leaves - 1, 0, -1):
-            tree._sum(k)
-        return tree
+            self._sum(k)
 
     def _sum(self, k: int) -> None:
         for values in (self.characters, self.tokens):
@@ -90,10 +100,12 @@ class CountTree:
             last, at = self._find(stop)
             stop = at + self.characters[last]
         part = new[begin : stop + grown]
-        if len(part) > 8 * _SEGMENT:  # much text came in: it needs segments of its own
-            fresh = CountTree.of(tokenizer, new)
-            self.characters, self.tokens, self._leaves = fresh.characters, fresh.tokens, fresh._leaves
-            return new, len(new)
+        if len(part) > 8 * _SEGMENT:  # much text came in: it gets leaves between the others
+            leaves = list(zip(self.characters, self.tokens, strict=True))
+            around = leaves[self._leaves : first], leaves[last + 1 :]
+            before, after = ([leaf for leaf in side if leaf[0]] for side in around)
+            self._grow([*before, *self._counted(tokenizer, part), *after])
+            return new, len(part)
         for leaf in range(first + 1, last + 1):
             if self.characters[leaf]:
                 self._set(leaf, 0, 0)

@@ -36,36 +36,39 @@ def site_of(url: str | None) -> tuple[str, str]:
 class DigestArray:
     """Sorted 64-bit keys of strings, each with its string and one byte of value.
 
-    File layout: three 64-bit numbers (keys, bytes of text, path lengths), then the keys,
-    the ends of the strings, the lengths of paths that occur, the values and the strings.
+    File layout: four 64-bit numbers (keys, bytes of text, path lengths, host lengths), then
+    the keys, the ends of the strings, the lengths of paths and of hosts that occur, the
+    values and the strings.
     """
 
     def __init__(self, path: str):
         self._data = data = np.memmap(path, np.uint8, "r")
-        n, size, lengths = (int(x) for x in data[:24].view("<u8"))
-        ends = np.cumsum([24, 8 * n, 8 * n, 8 * lengths, n, size])
-        keys, stops, known, values, text = (data[a:b] for a, b in pairwise(ends))
-        self.keys, self._stops, self.path_lengths = keys.view("<u8"), stops.view("<u8"), known.view("<u8").tolist()
+        n, size, paths, hosts = (int(x) for x in data[:32].view("<u8"))
+        ends = np.cumsum([32, 8 * n, 8 * n, 8 * paths, 8 * hosts, n, size])
+        keys, stops, path_lengths, host_lengths, values, text = (data[a:b] for a, b in pairwise(ends))
+        self.keys, self._stops = keys.view("<u8"), stops.view("<u8")
+        self.path_lengths, self.host_lengths = path_lengths.view("<u8").tolist(), host_lengths.view("<u8").tolist()
         self._values, self._text = values, text
 
     @staticmethod
     def dump(rules: Iterable[tuple[str, str, bool]]) -> bytes:
         """The file's content for (host, path, allowed) rules; of repeated rules a blocking one counts."""
         allowed: dict[bytes, bool] = {}
-        lengths = set()
+        path_lengths, host_lengths = set(), set()
         for host, path, allow in rules:
             name = f"{host}{path}".encode()
             allowed[name] = allow and allowed.get(name, True)
-            lengths.add(len(path))
+            path_lengths.add(len(path))
+            host_lengths.add(len(host))
         digests = np.array([xxhash.xxh64_intdigest(s) for s in allowed], "<u8")
         order = np.argsort(digests)
         names = list(allowed)
         names = [names[i] for i in order]
         parts = [
-            np.array([len(names), sum(map(len, names)), len(lengths)], "<u8"),
+            np.array([len(names), sum(map(len, names)), len(path_lengths), len(host_lengths)], "<u8"),
             digests[order],
             np.cumsum([len(s) for s in names], dtype="<u8"),
-            np.array(sorted(lengths, reverse=True), "<u8"),
+            *(np.array(sorted(lengths, reverse=True), "<u8") for lengths in (path_lengths, host_lengths)),
             np.array([allowed[s] for s in names], np.uint8),
         ]
         return b"".join([*(p.tobytes() for p in parts), *names])
@@ -95,7 +98,8 @@ class UrlJudge:
 
     def _candidates(self, host: str, path: str) -> list[str]:
         """All strings of rules that would fit, longest first."""
-        hosts = [host, *(host[i + 1 :] for i, c in enumerate(host) if c == ".")]
+        ends = (len(host) - n for n in self._rules.host_lengths if n <= len(host))
+        hosts = [host[i:] for i in ends if i == 0 or host[i - 1] == "."]
         fits = [(len(h) + n, len(h), h + path[:n]) for h in hosts for n in self._rules.path_lengths if n <= len(path)]
         return [name for _, _, name in sorted(fits, reverse=True)]
 

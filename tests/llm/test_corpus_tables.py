@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pesoflow.llm.benchmark_overlap import without_benchmark_documents
+from pesoflow.llm.benchmark_overlap import benchmark_passages, without_benchmark_documents
 from pesoflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from pesoflow.llm.personal_data import redact
 from pesoflow.llm.quality_rules import good_documents
@@ -31,6 +31,9 @@ def test_filters_keep_clean_rows_and_columns(spark):
     assert good.columns == ["doc_id", "text", "n_words", "node"] and good.count() == 5
     items = spark.createDataFrame([(1, "Word3, word4"), (None, None)], "item_id long, text string")
     assert without_benchmark_documents(_docs(spark), items).count() == 4
+    several = benchmark_passages(_docs(spark), items.union(items.selectExpr("item_id + 1", "'other words'")), most_bytes=5)
+    assert sorted(r.n for r in several.selectExpr("size(overlap.items) n").collect()) == [0, 0, 0, 1, 1, 1, 1, 1, 1]
+    assert without_benchmark_documents(_docs(spark).withColumnRenamed("node", "overlap"), items).count() == 4
     assert without_benchmark_documents(_docs(spark), items.limit(0)).count() == len(ROWS)
     hidden = redact(_docs(spark, [(1, "to a@b.example now"), (2, None)]))  # a made-up address
     assert [r.text for r in hidden.orderBy("doc_id").collect()] == ["to [EMAIL] now", None]

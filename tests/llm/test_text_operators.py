@@ -6,6 +6,7 @@ import io
 import os
 import random
 import re
+import time
 from itertools import combinations, product
 
 import numpy as np
@@ -112,6 +113,8 @@ def test_benchmark_windows_equal_brute_force():
         result = index.find(doc)
         assert (result["n_words"], result["n_hit"], result["items"]) == (len(words), len(hit), sorted(found))
         assert sum(len(folded_words(doc[p["start"] : p["end"]])) for p in result["passages"]) == len(hit)
+        halves = PassageIndex(items[:3], 4), PassageIndex(items[3:], 4)
+        assert halves[1].find(doc, halves[0].find(doc)) == result
 
 
 def test_minimum_cut_equals_all_labellings():
@@ -180,7 +183,7 @@ def test_token_file_opens_single_documents():
 
 def test_edited_counts_equal_new_ones():
     tokenizer, rng = ByteTokenizer(_file("byte_bpe_50k.json"), special=False), random.Random(8)
-    for text in [*ODD_TEXTS, "some words, and more. " * 90]:
+    for text in [*ODD_TEXTS, "some words, and more. " * 90, "日本語。ﾊﾝｶｸ、½）x_!a" * 60]:
         tree = CountTree.of(tokenizer, text)
         for _ in range(15):
             added = rng.choice(["", " ", "\n", " word ", "s", "  ", "lorem ipsum " * 200])
@@ -188,6 +191,14 @@ def test_edited_counts_equal_new_ones():
             assert (tree.tokens[1], tree.characters[1]) == (len(tokenizer.encode(text)) // 4, len(text))
 
 
+def test_edits_encode_little_more_than_themselves():
+    tokenizer = ByteTokenizer(_file("byte_bpe_50k.json"), special=False)
+    for text, added in (("some words, and more. " * 3000, "new text here " * 215), ("これは短い文です。" * 3000, "新しい文。" * 600)):
+        tree = CountTree.of(tokenizer, text)
+        new, encoded = tree.edit(tokenizer, text, 30_000 if len(text) > 40_000 else 13_000, 0, added)
+        assert encoded < len(added) + 1000 and tree.tokens[1] == len(tokenizer.encode(new)) // 4
+
+
 def test_turns_can_be_read_back():
     tokenizer = ByteTokenizer(_file("byte_bpe_50k.json"), special=False)
     reader = TurnReader(tokenizer, tokenizer.size)
@@ -198,6 +209,16 @@ def test_turns_can_be_read_back():
         assert reader.read(*encode_turn(tokenizer, tokenizer.size, "", text, False))[:3] == ("", text, "")
 
 
+def test_long_texts_and_hosts_take_no_time(tmp_path):
+    text = "call 555-123-4567 or 12.5.2021, " * 60_000  # made-up numbers
+    begin = time.monotonic()
+    assert len(default_model().find(text)) >= 60_000
+    path = tmp_path / "rules"
+    path.write_bytes(DigestArray.dump([("org", "/", True)]))
+    assert UrlJudge(DigestArray(str(path)), "block").judge([f"http://{'a.' * 50_000}org/"])[0]["rule"] == "org/"
+    assert time.monotonic() - begin < 240
+
+
 def test_longest_site_rule_wins(tmp_path):
     path = tmp_path / "rules"
     path.write_bytes(DigestArray.dump([("org", "/", True), ("a.org", "/x", False), ("org", "/xy", True)]))
