@@ -15,8 +15,9 @@ import functools
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html import unescape
 from itertools import pairwise
 
@@ -30,9 +31,11 @@ from pesoflow.llm.min_cut import min_cut_labels
 
 # Elements whose content is never text of the page.
 _RAW = {"script", "style", "template", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
-_DROPPED = _RAW | {"head", "svg", "math", "select", "object", "canvas", "audio", "video", "datalist", "noscript"}
+_DROPPED = _RAW | {"head", "select", "datalist", "annotation", "annotation-xml"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Formulas run on in their sentence.
+_INLINE |= {"math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mfrac", "msqrt", "mroot", "mstyle", "mpadded", "msub", "msup", "msubsup", "munder", "mover", "munderover", "mtable", "mtr", "mtd"}
 # An open element on the left ends when one on the right starts.
 _ENDS = {"p": {"p", "div", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section", "aside", "nav", "header", "footer", "main", "form", "blockquote", "pre", "hr", "figure", "address", "fieldset", "details"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
 
@@ -55,18 +58,31 @@ class Block:
 
     text: str
     linked: int  # characters inside links
-    parents: tuple[int, ...]  # numbers of the open block elements, outermost first
-    tag: str
-    kinds: tuple[int, ...]  # of the parents: 1 names an article, -1 something beside it
+    tag: str  # of the block element that it lies in
+    parent: int | None  # number of the block element around that one
+    nearest: int  # kind of the innermost element with one: 1 names an article, -1 something beside it
+    lowest: int  # of all elements around
+    highest: int
 
 
 @dataclass
 class _Open:
-    tag: str
-    number: int
-    kind: int
-    dropped: bool
-    block: bool
+    """An open element, and what is known of all elements around its content.
+
+    Each keeps this for itself, so that deeply nested pages take no longer.
+    """
+
+    tag: str = ""
+    number: int | None = None  # of the innermost block element
+    at: int = -1  # its place among the open elements
+    block_tag: str = ""
+    parent: int | None = None
+    nearest: int = 0
+    lowest: int = 1
+    highest: int = -1
+    dropped: bool = False
+    linked: bool = False
+    main: bool = False
 
 
 @dataclass
@@ -78,20 +94,29 @@ class _Page:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     count: int = 0
+    tags: Counter = field(default_factory=Counter)  # of the open elements
+
+    def inside(self) -> _Open:
+        return self.stack[-1] if self.stack else _Open()
+
+    def close(self, at: int) -> None:
+        """End the open elements from a place on."""
+        self.tags.subtract(e.tag for e in self.stack[at:])
+        del self.stack[at:]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = [e for e in self.stack if e.block]
-            tag = around[-1].tag if around else ""
-            self.blocks.append(Block(text, self.linked, tuple(e.number for e in around), tag, tuple(e.kind for e in around)))
+            e = self.inside()
+            kinds = (e.lowest, e.highest) if e.at >= 0 else (0, 0)
+            self.blocks.append(Block(text, self.linked, e.block_tag, e.parent, e.nearest, *kinds))
         self.parts, self.linked = [], 0
 
     def text(self, raw: str) -> None:
-        if raw and not (self.stack and self.stack[-1].dropped):
+        if raw and not self.inside().dropped:
             text = unescape(raw) if "&" in raw else raw
             self.parts.append(text)
-            if any(e.tag == "a" for e in reversed(self.stack)):
+            if self.inside().linked:
                 self.linked += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
@@ -99,28 +124,32 @@ class _Page:
             self.end_block()
         while self.stack and tag in _ENDS.get(self.stack[-1].tag, ()):
             self.end_block()
-            self.stack.pop()
+            self.close(len(self.stack) - 1)
         # A paragraph also ends where inline elements in it were left open.
-        if tag in _ENDS["p"] and (at := next((k for k in range(len(self.stack) - 1, -1, -1) if self.stack[k].block), -1)) >= 0 and self.stack[at].tag == "p":
-            del self.stack[at:]
+        if tag in _ENDS["p"] and self.inside().block_tag == "p":
+            self.close(self.inside().at)
         if tag in _VOID:
             return
-        inside = self.stack[-1] if self.stack else None
+        around = self.inside()
         self.count += 1
-        dropped = tag in _DROPPED or bool(inside and inside.dropped) or bool(attributes and _HIDDEN.search(attributes))
-        self.stack.append(_Open(tag, self.count, _kind(tag, attributes, self.stack), dropped, tag not in _INLINE))
+        dropped = around.dropped or tag in _DROPPED or bool(attributes and _HIDDEN.search(attributes))
+        new = replace(around, tag=tag, dropped=dropped, linked=around.linked or tag == "a", main=around.main or tag in _MAIN_TAGS)
+        if tag not in _INLINE:
+            kind = _kind(tag, attributes, around.main)
+            new.number, new.at, new.block_tag, new.parent = self.count, len(self.stack), tag, around.number
+            new.nearest, new.lowest, new.highest = kind or around.nearest, min(kind, around.lowest), max(kind, around.highest)
+        self.stack.append(new)
+        self.tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag not in _INLINE:
             self.end_block()
-        for k in range(len(self.stack) - 1, -1, -1):
-            if self.stack[k].tag == tag:
-                del self.stack[k:]
-                break
+        if self.tags[tag] > 0:
+            self.close(next(k for k in range(len(self.stack) - 1, -1, -1) if self.stack[k].tag == tag))
 
 
-def _kind(tag: str, attributes: str, around: list[_Open]) -> int:
-    if tag in _SIDE_TAGS or tag == "header" and not any(e.tag in _MAIN_TAGS for e in around):
+def _kind(tag: str, attributes: str, in_main: bool) -> int:
+    if tag in _SIDE_TAGS or tag == "header" and not in_main:
         return -1
     if tag in ("body", "html"):
         return 0
@@ -165,14 +194,13 @@ def block_features(blocks: list[Block]) -> list[list[float]]:
     longest = max((len(b.text) for b in blocks), default=1)
     out = []
     for b in blocks:
-        nearest = next((k for k in reversed(b.kinds) if k), 0)
         words = b.text.count(" ") + 1
         stops = sum(b.text.count(c) for c in ".!?,;:")
         out.append(
             [
-                float(nearest),
-                float(min(b.kinds, default=0)),
-                float(max(b.kinds, default=0)),
+                float(b.nearest),
+                float(b.lowest),
+                float(b.highest),
                 min(1.0, b.linked / len(b.text)),
                 math.log(len(b.text)),
                 len(b.text) / longest,
@@ -212,11 +240,11 @@ class PageModel:
             return []
         p = [min(max(self._trees.probability(x), 1e-4), 1 - 1e-4) for x in block_features(blocks)]
         yes, no = [-math.log(x) for x in p], [-math.log(1 - x) for x in p]
-        edges = [(i, i + 1, self.SAME if a.parents[:-1] == b.parents[:-1] else self.NEXT) for i, (a, b) in enumerate(pairwise(blocks))]
+        edges = [(i, i + 1, self.SAME if a.parent == b.parent else self.NEXT) for i, (a, b) in enumerate(pairwise(blocks))]
         nodes: dict[int, int] = {}
         for i, b in enumerate(blocks):
-            if len(b.parents) > 1:
-                node = nodes.setdefault(b.parents[-2], len(blocks) + len(nodes))
+            if b.parent is not None:
+                node = nodes.setdefault(b.parent, len(blocks) + len(nodes))
                 edges.append((i, node, self.AROUND))
         free = [0.0] * len(nodes)
         labels = min_cut_labels(yes + free, no + free, edges)

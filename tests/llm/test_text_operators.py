@@ -18,7 +18,7 @@ from pesoflow.llm.benchmark_overlap import PassageIndex, folded_words
 from pesoflow.llm.byte_tokens import ByteTokenizer
 from pesoflow.llm.chat_format import CONTROLS, encode_turn, escape, unescape, TurnReader
 from pesoflow.llm.main_text import default_model as page_model
-from pesoflow.llm.main_text import example_pages
+from pesoflow.llm.main_text import example_pages, page_blocks
 from pesoflow.llm.merge_automaton import MergeAutomaton
 from pesoflow.llm.min_cut import min_cut_labels
 from pesoflow.llm.near_duplicates import linked_roots
@@ -135,6 +135,9 @@ def test_pages_not_trained_on():
     assert wrong <= 0.03 * total
     # Made-up pages: an open paragraph, a reference, a cut tag, and one without markup.
     assert model.text("<nav><a href=x>Menu</a></nav><article><p>One &amp; two.<p>Three <b>fo</b>ur.</article><footer>Legal") == "One & two. Three four."
+    formula = "<main><p>The sum <math><mi>x</mi><mo>+</mo><mi>y</mi></math> is even, as we saw in the first part of this text.</p><object><p>It stays even when both numbers grow, which is easy to see.</p></object></main>"
+    assert model.text(formula) == "The sum x+y is even, as we saw in the first part of this text. It stays even when both numbers grow, which is easy to see."
+    assert len(page_blocks("<div><b>" * 100_000 + "deep" + "</i></b></div>" * 100_000)) == 1
     assert model.text(None) == model.text("") == model.text("<script>x</script>") == ""
 
 
