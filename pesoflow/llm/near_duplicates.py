@@ -161,4 +161,4 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     kept = _grouped(docs, words, percent).where("node = component").select(F.col("node").alias("_node")).distinct()
     rows = docs.withColumn("_node", _node("doc_id", "text")).join(kept, "_node", "left_semi")
     nth = F.row_number().over(Window.partitionBy("_node").orderBy("text"))
-    return rows.withColumn("_nth", nth).where("_nth = 1").select(*docs.columns)
+    return rows.withColumn("_nth", nth).where("_nth = 1").select(*(f"`{c}`" for c in docs.columns))

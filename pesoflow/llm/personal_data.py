@@ -283,7 +283,8 @@ def personal_spans(docs: DataFrame, text: str = "text", model: SpanModel | None
     """Add two arrays of (kind, start, end): ``fixed`` (fixed patterns) and ``personal`` (all spans).
 
     Positions are code points, end exclusive; the arrays are by start, then in the order
-    of KINDS. Missing and empty texts have no spans. All rows and other columns stay.
+    of KINDS. Missing and empty texts have no spans. All rows and other columns stay; columns
+    with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or default_model())
     kind = "array<struct<kind: string, start: long, end: long>>"
@@ -298,7 +299,8 @@ def personal_spans(docs: DataFrame, text: str = "text", model: SpanModel | None
                 spans.append([s._asdict() for s in shared.value.find(t)])
             yield pa.StructArray.from_arrays([pa.array(fixed, _SPANS), pa.array(spans, _SPANS)], ["fixed", "personal"])
 
-    return docs.withColumn("_found", find(docs[text])).select("*", "_found.*").drop("_found")
+    found = docs.withColumn("_found", find(docs[text]))
+    return found.withColumns({name: F.col(f"_found.{name}") for name in ("fixed", "personal")}).drop("_found")
 
 
 def redact(docs: DataFrame, text: str = "text", model: SpanModel | None = None) -> DataFrame:

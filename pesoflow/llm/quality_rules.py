@@ -72,11 +72,14 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_marks": F.expr(only("!?.,;:")),
         },
     ]
-    out = docs
+    # Columns of docs that have the name of a step step aside until the end.
+    aside = {c: f"_kept{c}" for c in docs.columns if any(c in step for step in steps[:-1])}
+    out = docs.withColumnsRenamed(aside)
     for step in steps:
         # A generator of one row: unlike a projection, later steps and filters can't repeat its work.
-        out = out.select(*(c for c in out.columns if c not in step), F.inline(F.array(F.struct(*(c.alias(name) for name, c in step.items())))))
-    return out.select(*(c for c in docs.columns if c not in counts), *(F.col(c).cast("long").alias(c) for c in counts))
+        out = out.select(*(f"`{c}`" for c in out.columns if c not in step), F.inline(F.array(F.struct(*(c.alias(name) for name, c in step.items())))))
+    others = (F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns if c not in counts)
+    return out.select(*others, *(F.col(c).cast("long").alias(c) for c in counts))
 
 
 def base_failed() -> Column:
@@ -200,4 +203,5 @@ def verdict(rules: list[Rule]) -> Column:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their own columns."""
     rules = learn_rules(docs, labels)
-    return text_statistics(docs.withColumn("_whole", F.struct("*"))).where(verdict(rules)).select("_whole.*")
+    packed = docs.select(F.struct("*").alias("_whole"), docs["text"])
+    return text_statistics(packed).where(verdict(rules)).select("_whole.*")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from pesoflow.llm.benchmark_overlap import benchmark_passages, without_benchmark_documents
 from pesoflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
-from pesoflow.llm.personal_data import redact
-from pesoflow.llm.quality_rules import good_documents
+from pesoflow.llm.personal_data import personal_spans, redact
+from pesoflow.llm.quality_rules import good_documents, text_statistics
 
 LONG = " ".join(f"word{k}" for k in range(60))
 SCHEMA = "doc_id long, text string, n_words string, node string"  # names that the operators use themselves
@@ -25,6 +27,17 @@ def test_near_duplicates(spark):
     assert near_duplicate_groups(_docs(spark, [])).count() == 0
 
 
+def test_columns_with_names_in_use(spark):
+    names = ["_text", "a.b", "overlap", "fixed", "_words"]
+    docs = _docs(spark).select("doc_id", "text", *(F.lit("kept").alias(n) for n in names))
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, "Word3, word4")], "item_id long, text string")
+    for out in (good_documents(docs, labels), without_near_duplicates(docs), without_benchmark_documents(docs, items), text_statistics(docs)):
+        assert out.columns[: len(docs.columns)] == docs.columns
+        assert {tuple(r)[2:7] for r in out.collect()} == {("kept",) * 5}
+    assert personal_spans(docs).select("fixed").first() == ([],)
+
+
 def test_filters_keep_clean_rows_and_columns(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     good = good_documents(_docs(spark), labels)
