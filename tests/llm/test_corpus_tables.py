@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import re
+from itertools import combinations
+
+import pytest
 from pyspark.sql import functions as F
 
 from pesoflow.llm.benchmark_overlap import benchmark_passages, without_benchmark_documents
+from pesoflow.llm.components import connected_components
 from pesoflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from pesoflow.llm.personal_data import personal_spans, redact
 from pesoflow.llm.quality_rules import good_documents, text_statistics
@@ -50,3 +56,52 @@ def test_filters_keep_clean_rows_and_columns(spark):
     assert without_benchmark_documents(_docs(spark), items.limit(0)).count() == len(ROWS)
     hidden = redact(_docs(spark, [(1, "to a@b.example now"), (2, None)]))  # a made-up address
     assert [r.text for r in hidden.orderBy("doc_id").collect()] == ["to [EMAIL] now", None]
+
+
+def _similar_rows() -> list[tuple]:
+    """Made-up texts: a chain of edits, copies of one text with random edits, half-alike pages and odd rows."""
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(5000)}"
+    chain = [word() for _ in range(80)]
+    base = [word() for _ in range(90)]
+    frame = [word() for _ in range(60)]
+    texts = []
+    for k in range(60):
+        chain[k] = word()  # each is close to the one before and far from the first
+        texts.append(" ".join(chain))
+        copy = list(base)
+        for _ in range(rng.randrange(4)):
+            copy[rng.randrange(90)] = word()
+        texts.append(" ".join(copy))
+        texts.append(" ".join(frame + [word() for _ in range(rng.choice((5, 15, 40)))]))
+    texts += [texts[3], texts[3].upper(), "two words", "Two  words", "", None, "one"]
+    rng.shuffle(texts)
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 85, 1000), (3, 85, 8), (5, 80, 8)])
+def test_near_duplicate_groups_equal_all_pairs(spark, words, percent, block):
+    rows = _similar_rows()
+    sets = {}
+    for i, text in rows:
+        found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        sets[i] = {tuple(found[k : k + words]) for k in range(max(1, len(found) - words + 1))} if found else set()
+    component = {i: i for i in sets}
+    for a, b in combinations(sets, 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and component[a] != component[b]:
+            old, new = sorted((component[a], component[b]), reverse=True)
+            component = {i: new if c == old else c for i, c in component.items()}
+    out = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words, percent, block)
+    assert sorted(map(tuple, out.collect())) == [(i, len(sets[i]), component[i], component[i] == i) for i in sorted(sets)]
+
+
+def test_two_texts_under_one_id_both_stay(spark):
+    other = " ".join(f"term{k}" for k in range(60))
+    kept = without_near_duplicates(_docs(spark, [(5, LONG), (5, other), (7, other), (8, LONG)]))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(5, LONG), (5, other)}
+
+
+def test_components_of_a_star_and_a_path(spark):
+    links = [(1, k) for k in range(2, 300)] + [(k, k + 1) for k in range(1000, 1040)] + [(7, 7)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {k: 1 for k in range(1, 300)} | {k: 1000 for k in range(1000, 1041)}
