@@ -105,16 +105,15 @@ def _links(rows: Iterable[tuple], words: int, percent: int) -> Iterator[tuple[in
             yield from ((nodes[k], nodes[r]) for k, r in enumerate(roots.tolist()) if nodes[k] != nodes[r])
 
 
-def _compared(tasks: DataFrame, known: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links found by comparisons, given as task, side and node."""
+def _compared(tasks: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links found by comparisons, given as task, side, node and text."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns, strict=True))
         found = list(_links(rows, words, percent))
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    texts = tasks.join(known.select("node", "doc.text"), "node").select("task", "side", "node", "text")
-    return texts.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
+    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
 
 
 def _blocks(candidates: DataFrame, block_documents: int) -> DataFrame:
@@ -153,15 +152,18 @@ def _grouped(docs: DataFrame, words: int, percent: int, block_documents: int) ->
     sets = stored(sets, "distinct-sets")
 
     one = known.join(sets.select("node"), "node", "left_semi").select("node", "n_shingles", F.explode("keys").alias("key"))
-    keys = one.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    candidates = stored(one.join(keys.drop("last"), "key"), "candidates")
-    members = stored(_blocks(candidates, block_documents), "blocks")
+    keys = one.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("sets")).where("sets > 1")
+    candidates = stored(one.join(keys.drop("sets"), "key"), "candidates")
+    # Only this step moves all texts; the comparisons read those of the candidates.
+    members = stored(_blocks(candidates, block_documents).join(known.select("node", "doc.text"), "node"), "blocks")
 
     # The first candidate of a split neighbourhood joins each of its blocks, to hold them together.
-    inside = members.select("block", "node").union(members.where("large").select("block", "hub")).distinct()
-    inside = inside.select(F.col("block").alias("task"), F.lit(_BOTH).alias("side"), "node")
-    groups = connected_components(_compared(inside, known, words, percent))
-    across = _compared(_open_pairs(candidates, members, groups), known, words, percent)
+    hubs = members.where("large").select(F.col("block").alias("task"), F.col("hub").alias("node")).distinct()
+    hubs = hubs.join(members.where("large").select("node", "block", "text"), "node").where("task <> block")
+    inside = members.select(F.col("block").alias("task"), "node", "text").union(hubs.select("task", "node", "text"))
+    groups = connected_components(_compared(inside.select("task", F.lit(_BOTH).alias("side"), "node", "text"), words, percent))
+    across = _open_pairs(candidates, members, groups).join(members.where("large").select("node", "text"), "node")
+    across = _compared(across.select("task", "side", "node", "text"), words, percent)
     groups = connected_components(groups.toDF("a", "b").union(across))
 
     sets = sets.join(groups, "node", "left").select("low", "high", "kept", F.coalesce("component", "node").alias("component"))
