@@ -11,6 +11,9 @@ from pesoflow import schemas
 from pesoflow.functions.expressions import from_epoch
 from pesoflow.sources.tables import Warehouse, path_exists, publish_table, read_table
 
+#: Names of files that are stored compressed.
+PACKED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
 
 def read_snapshot_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed snapshot envelopes (snapshot_id, api_name, payload, extracted_at, landed_at),
@@ -26,8 +29,13 @@ def read_bare_payloads(spark: SparkSession, path: str, api_name: str) -> DataFra
     its modification time is the extraction time, and the file name gives the id."""
     if api_name not in C.KNOWN_APIS:
         raise ValueError(f"unknown api name {api_name!r}; expected one of {C.KNOWN_APIS}")
-    files = spark.read.text(path, wholetext=True)
-    meta = F.col("_metadata")
+    name = F.col("_metadata.file_name")
+    columns = [F.col("_metadata").alias("meta")]
+    # The text reader unpacks compressed files, but takes several times as long to open a file.
+    plain = spark.read.format("binaryFile").load(path).where(~name.rlike(PACKED))
+    packed = spark.read.text(path, wholetext=True).where(name.rlike(PACKED))
+    files = plain.select(F.col("content").cast("string").alias("value"), *columns).unionByName(packed.select("value", *columns))
+    meta = F.col("meta")
     # The file system's time as naive UTC, whatever the session's zone is.
     modified = from_epoch(F.unix_micros(meta["file_modification_time"]) / 1_000_000)
     return files.select(

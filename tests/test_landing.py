@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -62,6 +63,26 @@ def test_payload_files_are_dated_in_utc(spark, scratch_dir, zone):
     assert wh.read(spark, "quarantine").count() == 1
 
 
+def test_payload_files_are_opened_once(spark, scratch_dir):
+    """The files are emptied after the first step, yet all tables get their rows; one is compressed."""
+    os.makedirs(os.path.join(scratch_dir, "usd"))
+    with open(os.path.join(scratch_dir, "usd", "1.json"), "w", encoding="utf-8") as file:
+        json.dump(USD, file)
+    with gzip.open(os.path.join(scratch_dir, "usd", "2.json.gz"), "wt", encoding="utf-8") as file:
+        json.dump(USD, file)
+    wh, judge = Warehouse.fresh(spark, "case-once"), runs.quarantine
+
+    def emptied(files, warehouse):
+        for name in os.listdir(os.path.join(scratch_dir, "usd")):
+            open(os.path.join(scratch_dir, "usd", name), "wb").close()
+        judge(files, warehouse)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runs, "quarantine", emptied)
+        runs.ingest_archive(spark, scratch_dir, wh)
+    assert runs.ingested_quotes(spark, wh).count() == 2 * (4 + 3)
+
+
 def _snapshots(spark, rows):
     return spark.createDataFrame([(i, api, p if isinstance(p, str) else json.dumps(p), e, l) for i, api, p, e, l in rows], schemas.SNAPSHOTS)
 
