@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from pesoflow.llm.fill_in_middle import fill_in_middle, infilled, restore_texts, restored
+from pesoflow.llm.jobs import infill_examples
 
 # Made up to resemble marks.
 PARTS = ["<", "P", ">", "<S", "é", "😀", "M>", "ab", "\n", "<<"]
@@ -37,3 +39,13 @@ def test_tables_come_back(spark):
     assert forms["psm"] > 2 * forms["spm"] > 0 and forms["plain"] < 150
     assert out.where("text is null or text = '' or text like '%<S>%'").where("infill.form <> 'plain'").count() == 0
     assert fill_in_middle(docs.limit(0)).count() == 0
+
+
+def test_texts_pass_one_python_worker_at_a_time(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "one two three"), (2, None), (3, "Ñandú <P>")], "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    examples = infill_examples(spark, scratch_dir)
+    assert examples._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    digests = {r.doc_id: (r.n, r.restored_sha256) for r in examples.collect()}
+    texts = {1: "one two three", 2: "", 3: "Ñandú <P>"}
+    assert digests == {k: (len(t), sha256(t.encode()).hexdigest()) for k, t in texts.items()}
