@@ -16,11 +16,13 @@ shorter prefix. Decoding emits the labels of the arcs.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 
 _ONE = (1,)
 _NOTED = 1_000_000  # answers about arcs that an automaton remembers
+_STARTS, _SHORT = 200_000, 48  # starts of words that it remembers, and the most letters of such words
+_ENDING = 4
 
 
 class MergeAutomaton:
@@ -65,24 +67,22 @@ class MergeAutomaton:
                     self._final[bare] = token
                 if not ends:
                     self._inner[bare] = token
-        # Lengths that tokens can have, by the first four letters of what is left.
-        lengths: dict[str, set[int]] = {}
-        texts = {*self._inner, *self._final}
-        for text in texts:
-            lengths.setdefault(text[:4], set()).add(len(text))
-        for start, found in lengths.items():
-            found.update(k for k in range(1, len(start)) if k == 1 or start[:k] in texts)
-        self._lengths = {k: tuple(sorted(v, reverse=True)) for k, v in lengths.items()}
-
-    def _sizes(self, start: str) -> tuple[int, ...]:
-        known = self._lengths
-        return known.get(start) or known.get(start[:3]) or known.get(start[:2]) or _ONE
+        self._letters = [0] * size
+        for text, token in [*self._inner.items(), *self._final.items()]:
+            self._letters[token] = len(text)
+        self._before: dict[str, int] = {}  # last tokens of starts of words
+        # Lengths that tokens can have, by their last letters; longest first.
+        self._inner_sizes, self._final_sizes = _sizes(self._inner), _sizes(self._final)
 
     @classmethod
     def from_file(cls, path: str) -> MergeAutomaton:
         """Read the vocabulary and merges of a tokenizers JSON file with a BPE model."""
         with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+            return cls.from_spec(json.load(file))
+
+    @classmethod
+    def from_spec(cls, spec: dict) -> MergeAutomaton:
+        """The same from the file's parsed content."""
         model = spec["model"]
         special = {t["content"] for t in spec["added_tokens"]}
         vocabulary = {k: v for k, v in model["vocab"].items() if k not in special}
@@ -105,49 +105,90 @@ class MergeAutomaton:
                 token = left[token]
         return True
 
+    def _allows(self, state: int, token: int) -> bool:
+        both = state << 32 | token
+        allowed = self._arcs.get(both)
+        if allowed is None:
+            allowed = self._arcs[both] = self._has_arc(state, token)
+        return allowed
+
+    def _last(self, start: str) -> int:
+        """The one token that ends the path of the start of a word."""
+        token = self._before.get(start)
+        if token is None:
+            inner, size = self._inner, len(start)
+            for length in _fitting(self._inner_sizes, start[-_ENDING:]):
+                token = inner.get(start[-length:]) if length <= size else None
+                if token is not None and (length == size or self._allows(self._target[self._last(start[: size - length])], token)):
+                    self._before[start] = token
+                    return token
+            raise ValueError(f"no token for a symbol of {start!r}")
+        return token
+
     def encode(self, word: str) -> list[int]:
         """Token ids of one pre-split word, written in the vocabulary's byte letters.
 
-        Follows the longest arc first and steps back where a path ends; a position that
-        led nowhere is not entered again, so the work is linear in the word's length.
+        One token survives at the end of each start of the word: its last arc. So no path
+        is ever given up. Short starts are remembered, as many words share them.
         """
         size = len(word)
-        if size == 0:
-            return []
-        inner, final, sizes, target, arcs = self._inner, self._final, self._sizes, self._target, self._arcs
-        if len(arcs) > _NOTED:
-            arcs.clear()
-        if word in final:
-            return [final[word]]
-        path: list[int] = []
-        tries = [iter(sizes(word[:4]))]
-        at, state = [0], [0]
-        dead = set()
-        while tries:
-            begin = at[-1]
-            row = state[-1] << 32
-            for length in tries[-1]:
-                end = begin + length
-                if end > size:
-                    continue
-                token = (final if end == size else inner).get(word[begin:end])
-                if token is None or (end, token) in dead:
-                    continue
-                allowed = arcs.get(row | token)
-                if allowed is None:
-                    allowed = arcs[row | token] = self._has_arc(state[-1], token)
-                if allowed:
-                    path.append(token)
-                    if end == size:
-                        return path
-                    at.append(end)
-                    state.append(target[token])
-                    tries.append(iter(sizes(word[end : end + 4])))
+        if word in self._final:
+            return [self._final[word]]
+        if size > _SHORT:
+            return self._encode_long(word)
+        if len(self._arcs) > _NOTED:
+            self._arcs.clear()
+        if len(self._before) > _STARTS:
+            self._before.clear()
+        for length in _fitting(self._final_sizes, word[-_ENDING:]) if word else ():
+            token = self._final.get(word[-length:]) if length < size else None
+            if token is not None:
+                start = word[: size - length]
+                last = self._last(start)
+                if self._allows(self._target[last], token):
+                    break
+        else:
+            if not word:
+                return []
+            raise ValueError(f"no token for a symbol of {word!r}")
+        path = [token, last]
+        while start := start[: -self._letters[last]]:
+            last = self._before[start]
+            path.append(last)
+        path.reverse()
+        return path
+
+    def _encode_long(self, word: str) -> list[int]:
+        """The same from left to right, for words whose starts would take much memory."""
+        size, last = len(word), [-1]
+        if len(self._arcs) > _NOTED:
+            self._arcs.clear()
+        for end in range(1, size + 1):
+            tokens, sizes = (self._final, self._final_sizes) if end == size else (self._inner, self._inner_sizes)
+            for length in _fitting(sizes, word[max(0, end - _ENDING) : end]):
+                token = tokens.get(word[end - length : end]) if length <= end else None
+                if token is not None and (length == end or self._allows(self._target[last[end - length]], token)):
+                    last.append(token)
                     break
             else:
-                tries.pop()
-                end = at.pop()
-                state.pop()
-                if path:
-                    dead.add((end, path.pop()))
-        raise ValueError(f"no token for a symbol of {word!r}")
+                raise ValueError(f"no token for a symbol of {word!r}")
+        path, end = [], size
+        while end:
+            path.append(last[end])
+            end -= self._letters[last[end]]
+        path.reverse()
+        return path
+
+
+def _sizes(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    """Lengths of the tokens that a text with these last letters can end with."""
+    found: dict[str, set[int]] = {}
+    for text in tokens:
+        found.setdefault(text[-_ENDING:], set()).add(len(text))
+    for ending, sizes in found.items():
+        sizes.update(k for k in range(1, len(ending)) if ending[-k:] in tokens)
+    return {k: tuple(sorted(v, reverse=True)) for k, v in found.items()}
+
+
+def _fitting(sizes: dict[str, tuple[int, ...]], ending: str) -> tuple[int, ...]:
+    return sizes.get(ending) or sizes.get(ending[1:]) or sizes.get(ending[2:]) or _ONE

@@ -67,6 +67,20 @@ def test_encoding_equals_the_tokenizer_file():
         assert ours.decode(pa.array([expected], pa.list_(pa.int32())))[0].as_py() == library.decode(expected, skip_special_tokens=False)
 
 
+def test_starts_of_words_are_encoded_once():
+    automaton, asked = MergeAutomaton.from_file(_file("word_bpe_49k.json")), []
+    has_arc = automaton._allows
+    automaton._allows = lambda *arc: asked.append(arc) or has_arc(*arc)
+    words = ["antidisestablishmentarian" + end for end in ("", "s", "ism", "isms")]
+    library = Tokenizer.from_file(_file("word_bpe_49k.json"))
+    for word in words:
+        asked.clear()
+        assert automaton.encode(word) == automaton._encode_long(word) == library.encode(word, add_special_tokens=False).ids
+    asked.clear()
+    automaton.encode(words[-1])
+    assert len(asked) <= 4  # only the last token is looked for again
+
+
 def test_byte_tokens_equal_the_library():
     ours, library = ByteTokenizer(_file("byte_bpe_50k.json")), Tokenizer.from_file(_file("byte_bpe_50k.json"))
     texts = ODD_TEXTS + _random_texts(["a", "Bc", " ", " ", "\n", "'s", ",", ".", "_", "\t", "\0", "　", "5"], 3000, 2)
