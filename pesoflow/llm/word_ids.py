@@ -40,7 +40,7 @@ class WordIds:
     words, kept with their ids before the memory starts anew.
     """
 
-    def __init__(self, file: str, remembered: int = 300_000):
+    def __init__(self, file: str, remembered: int = 200_000):
         with open(file, encoding="utf-8") as f:
             self.spec = f.read()
         self.remembered = remembered
