@@ -132,7 +132,9 @@ def _open_pairs(candidates: DataFrame, members: DataFrame, groups: DataFrame) ->
     """Comparisons between blocks that share a band among sets of different groups."""
     placed = members.where("large").select("node", "block").join(groups, "node", "left")
     placed = placed.select("node", "block", F.coalesce("component", "node").alias("group"))
-    entries = candidates.select("node", "key").join(placed, "node").select("key", "block", "group").distinct()
+    # A node's bands stay together in the join, which so makes one row for each node.
+    keys = candidates.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    entries = placed.join(keys, "node").select("block", "group", F.explode("keys").alias("key")).distinct()
     mixed = entries.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     entries = stored(entries.join(mixed.select("key"), "key", "left_semi"), "open-bands")
     others = entries.groupBy("key", F.col("block").alias("other")).agg(F.min("group").alias("low"), F.max("group").alias("high"))

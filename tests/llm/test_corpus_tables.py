@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from pesoflow.llm import near_duplicates, shared
 from pesoflow.llm.benchmark_overlap import benchmark_passages, without_benchmark_documents
 from pesoflow.llm.components import connected_components
 from pesoflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -95,6 +96,19 @@ def test_near_duplicate_groups_equal_all_pairs(spark, words, percent, block):
     assert sorted(map(tuple, out.collect())) == [(i, len(sets[i]), component[i], component[i] == i) for i in sorted(sets)]
 
 
+def test_bands_of_a_document_are_joined_as_one_row(spark, monkeypatch):
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return shared.stored(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    near_duplicate_groups(spark.createDataFrame(_similar_rows(), "doc_id long, text string"), 3, 85, 8)
+    plan = plans["open-bands"]
+    assert "explode(keys" in plan and "Join Inner, (node" in plan[plan.index("explode(keys") :]
+
+
 def test_two_texts_under_one_id_both_stay(spark):
     other = " ".join(f"term{k}" for k in range(60))
     kept = without_near_duplicates(_docs(spark, [(5, LONG), (5, other), (7, other), (8, LONG)]))
