@@ -7,13 +7,9 @@ Tokenizer files come from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from pesoflow.llm.benchmark_overlap import benchmark_passages
 from pesoflow.llm.chat_format import format_turns, read_conversations
@@ -80,18 +76,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.arrow_udf(LongType())
-def _crc32(ids: pa.Array) -> pa.Array:
-    values, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.int64())
-
-
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to token files in id order and describe what they hold."""
     docs = _table(spark, folder, "documents")
     files = write_token_files(docs, _tokenizer("byte_bpe_50k.json"), 0, token_file_folder(spark))
     read = read_token_files(spark, files)
-    return read.select("doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), _crc32("token_ids").alias("ids_crc32"))
+    return read.select("doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), "ids_crc32")
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

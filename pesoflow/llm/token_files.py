@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pesoflow.llm.byte_tokens import ByteTokenizer
 from pesoflow.llm.shared import file_system, shared_folder
 
+_TOGETHER = 500  # documents whose ids a task holds at once
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 #: Stands for a missing document id; it sorts first.
@@ -117,7 +119,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         n_documents = n_tokens = 0
         with files.open_output_stream(path, compression=None) as sink:
             writer = TokenFileWriter(sink)
-            for batch in batches:
+            for batch in (b.slice(k, _TOGETHER) for b in batches for k in range(0, b.num_rows, _TOGETHER)):
                 texts = [value or "" for value in batch.column(1).to_pylist()]
                 for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode_all(texts), strict=True):
                     ids += end
@@ -139,7 +141,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Read back every document of the files that write_token_files lists.
 
-    Returns doc_id, start (tokens of all documents before it) and token_ids.
+    Returns doc_id, start (tokens of all documents before it), token_ids and ids_crc32
+    (the checksum of these ids as little-endian unsigned 32-bit integers).
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,21 +150,22 @@ def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
             source, path = file_system(row["path"])
             with source.open_input_file(path) as stream:
                 file, start = TokenFile(stream), row["start"]
-                for first in range(0, len(file), 500):
-                    tokens = [file.tokens(k) for k in range(first, min(first + 500, len(file)))]
+                for first in range(0, len(file), _TOGETHER):
+                    tokens = [file.tokens(k) for k in range(first, min(first + _TOGETHER, len(file)))]
                     ends = np.cumsum([0, *map(len, tokens)])
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([None if i == NO_ID else i for i in file.doc_ids[first : first + 500].tolist()], pa.int64()),
+                            pa.array([None if i == NO_ID else i for i in file.doc_ids[first : first + _TOGETHER].tolist()], pa.int64()),
                             pa.array(start + ends[:-1], pa.int64()),
                             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens).view("<i4"))),
+                            pa.array(map(zlib.crc32, tokens), pa.int64()),
                         ],
-                        ["doc_id", "start", "token_ids"],
+                        ["doc_id", "start", "token_ids", "ids_crc32"],
                     )
                     start += int(ends[-1])
 
     tasks = max(1, files.count())
-    return files.repartition(tasks).mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    return files.repartition(tasks).mapInArrow(read, "doc_id long, start long, token_ids array<int>, ids_crc32 long")
 
 
 def token_file_folder(spark: SparkSession) -> str:

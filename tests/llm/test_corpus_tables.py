@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import zlib
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pesoflow.llm import near_duplicates, shared
 from pesoflow.llm.benchmark_overlap import benchmark_passages, without_benchmark_documents
 from pesoflow.llm.components import connected_components
+from pesoflow.llm.jobs import token_files
 from pesoflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from pesoflow.llm.personal_data import personal_spans, redact
 from pesoflow.llm.quality_rules import good_documents, text_statistics
@@ -96,6 +101,16 @@ def test_near_duplicate_groups_equal_all_pairs(spark, words, percent, block):
     assert sorted(map(tuple, out.collect())) == [(i, len(sets[i]), component[i], component[i] == i) for i in sorted(sets)]
 
 
+def test_token_files_are_read_by_one_python_worker(spark, scratch_dir):
+    texts = {1: "one two three", 2: None, 3: "Ñandú"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    read = token_files(spark, scratch_dir)
+    assert "ArrowEvalPython" not in read._jdf.queryExecution().executedPlan().toString()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {k: [*library.encode(t or "", add_special_tokens=False).ids, 0] for k, t in texts.items()}
+    assert {r.doc_id: (r.n_tokens, r.ids_crc32) for r in read.collect()} == {k: (len(v), zlib.crc32(np.array(v, "<u4").tobytes())) for k, v in ids.items()}
+
+
 def test_bands_of_a_document_are_joined_as_one_row(spark, monkeypatch):
     plans = {}
 
