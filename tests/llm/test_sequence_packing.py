@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from pesoflow.llm.sequence_packing import Places, join_sequences, pack_documents, pack_histogram
-from pesoflow.llm.word_ids import WordIds
+from pesoflow.llm.word_ids import KnownIds, WordIds
 from tests.llm.test_text_operators import ODD_TEXTS
 
 
@@ -49,6 +51,27 @@ def test_ids_equal_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_string_is_learnt_once_while_it_is_known():
+    learnt = []
+
+    def learn(new):
+        learnt.append(new.to_pylist())
+        return pa.array([[len(s), 7] for s in new.to_pylist()], pa.large_list(pa.uint32()))
+
+    known = KnownIds(learn, most=3)
+    for strings in (["a", "bb", "a"], [], ["ccc", "bb", "dddd", "ccc"], ["a", "a"]):
+        assert known.ids(pa.array(strings, pa.large_string())).to_pylist() == [[len(s), 7] for s in strings]
+    assert learnt == [["a", "bb"], ["ccc", "dddd"], ["a"]]  # four are too many, so it starts anew
+
+
+def test_ids_stay_the_same_when_little_is_remembered():
+    ours, library = pickle.loads(pickle.dumps(WordIds(_file(), remembered=2))), Tokenizer.from_file(_file())
+    letters = [chr(c) for c in range(1, 0x530)]
+    texts = ["", " ", *letters, "".join(letters), "x".join(letters), "A\u0301\xa0ΟΔΟΣ İI<|endoftext|> don't", "Don'TS \u2003e\u0301 e \u0301\x85'll"]
+    for part in ([], [""], texts, texts[::-1], *([t] for t in texts[-4:])):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in ours.encode_all(part)] == [library.encode(t, add_special_tokens=False).ids for t in part]
+
+
 def test_packed_table_holds_every_id(spark):
     rng, library = random.Random(6), Tokenizer.from_file(_file())
     rows = [(k, " ".join(rng.choices(["one", "two", "unusualword", "x."], k=rng.choice([0, 3, 3, 9, 40, 300])))) for k in range(300)]
